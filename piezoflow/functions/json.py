@@ -90,3 +90,8 @@ def instrument_code(v: Column) -> Column:
         .otherwise(code)
     )
     return F.coalesce(value, F.lit(0).cast("long"))
+
+
+def json_value(col: Column) -> Column:
+    """A scalar column as a VARIANT, with SQL null written as JSON null."""
+    return F.coalesce(col.cast("variant"), F.parse_json(F.lit("null")))

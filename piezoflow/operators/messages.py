@@ -9,12 +9,12 @@ previous accepted message is more than ``gap`` older.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from piezoflow.functions.json import is_falsy, parse_single_value, value_type
 from piezoflow.functions.photos import decode_base64
-from piezoflow.operators.scan import DEFAULT_CHUNK_SECONDS, running_last, time_chunk
+from piezoflow.operators.scan import DEFAULT_CHUNK_SECONDS, time_chunk
 
 READINGS_TOPIC = "obra/campo/leituras"
 PHOTO_ROOT = "obra/campo/fotos"
@@ -79,19 +79,44 @@ def sessionize(accepted: DataFrame, gap_seconds: int = GAP_SECONDS,
 
     Per stream, ordered by (ts, seq), a burst starts when the gap to the
     previous accepted message exceeds ``gap_seconds``; exactly the gap
-    continues the burst. Both running steps split hot streams into time chunks.
+    continues the burst, and bursts have no length limit.
+
+    A hot stream is split into time chunks. Inside a (stream, chunk) window,
+    every row but the chunk's first knows whether it starts a burst from the
+    row before it. One small per-chunk summary (first row, last ts, last local
+    start) then decides each chunk's first row from the previous chunk's last
+    ts and carries the latest start across chunks; a join hands it back.
     """
-    order = [F.col("ts"), F.col("seq")]
+    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    start = F.struct(F.col("seq").alias("seq"), F.col("ts").alias("ts"))
+    w = Window.partitionBy("stream_id", "_chunk").orderBy("ts", "seq")
     df = accepted.withColumn("_chunk", time_chunk(F.col("ts"), chunk_seconds))
-    df = running_last(df, ["stream_id"], order, "_chunk", F.col("ts"), "_prev_ts", inclusive=False)
-    starts = (F.col("_prev_ts").isNull()
-              | (F.col("ts") > F.col("_prev_ts") + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")))
-    df = running_last(df, ["stream_id"], order, "_chunk",
-                      F.when(starts, F.struct(F.col("seq").alias("s"), F.col("ts").alias("t"))),
-                      "_burst")
-    return (df.withColumn("burst_first_seq", F.col("_burst.s"))
-            .withColumn("burst_first_ts", F.col("_burst.t"))
-            .drop("_chunk", "_prev_ts", "_burst"))
+    df = df.withColumn("_prev_ts", F.lag("ts").over(w))
+    df = df.withColumn("_local_start", F.when(F.col("ts") > F.col("_prev_ts") + gap, start))
+    df = df.withColumn("_local_last", F.last("_local_start", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    summary = df.groupBy("stream_id", "_chunk").agg(
+        F.min(F.struct("ts", "seq")).alias("_first"),
+        F.max("ts").alias("_max_ts"),
+        F.max_by("_local_start", F.when(F.col("_local_start").isNotNull(),
+                                        F.struct("ts", "seq"))).alias("_chunk_local_last"))
+    cw = Window.partitionBy("stream_id").orderBy("_chunk")
+    prev_max = F.lag("_max_ts").over(cw)
+    first_start = F.struct(F.col("_first.seq").alias("seq"), F.col("_first.ts").alias("ts"))
+    summary = summary.withColumn(
+        "_first_start", F.when(prev_max.isNull() | (F.col("_first.ts") > prev_max + gap), first_start))
+    summary = summary.withColumn(
+        "_chunk_last", F.coalesce("_chunk_local_last", "_first_start"))
+    summary = summary.withColumn("_carry", F.last("_chunk_last", ignorenulls=True).over(
+        cw.rowsBetween(Window.unboundedPreceding, -1)))
+    summary = summary.select("stream_id", "_chunk", "_first_start", "_carry")
+
+    out = df.join(summary, on=["stream_id", "_chunk"], how="left")
+    burst = F.coalesce("_local_last", "_first_start", "_carry")
+    return (out.withColumn("burst_first_seq", burst["seq"])
+            .withColumn("burst_first_ts", burst["ts"])
+            .drop("_chunk", "_prev_ts", "_local_start", "_local_last", "_first_start", "_carry"))
 
 
 def flush_time(last_ts: Column, gap_seconds: int = GAP_SECONDS) -> Column:
@@ -160,9 +185,11 @@ def burst_batches(deciders: DataFrame, bursts: DataFrame) -> DataFrame:
     reading_count = F.aggregate(
         lists, F.lit(0),
         lambda acc, v: acc + F.coalesce(F.size(F.try_variant_get(v, "$", "array<variant>")), F.lit(0)))
-    flush = bursts.select("stream_id", F.col("first_seq").alias("burst_first_seq"), "flush_ts")
+    flush = bursts.select("stream_id", F.col("first_seq").alias("burst_first_seq"),
+                          F.col("first_ts").alias("burst_first_ts"), "flush_ts")
     return (batches.join(flush, on=["stream_id", "burst_first_seq"], how="inner")
             .select("stream_id", F.col("seq").alias("batch_seq"), "burst_first_seq", "flush_ts",
+                    "burst_first_ts",
                     F.size("categories").cast("int").alias("category_count"),
                     reading_count.cast("int").alias("reading_count"),
                     "payload"))
@@ -172,7 +199,8 @@ def decode_photos(sessionized: DataFrame) -> DataFrame:
     """Accepted photo messages with their decoded bytes (``content`` null when
     the payload holds no valid base64 image in 'fotoBase64')."""
     photos = sessionized.where(F.col("kind") == "photo")
-    field = F.try_variant_get(F.col("value"), "$.fotoBase64", "variant")
+    value = F.try_parse_json(F.col("payload"))
+    field = F.try_variant_get(value, "$.fotoBase64", "variant")
     text = F.when(F.schema_of_variant(field) == "STRING",
                   F.try_variant_get(field, "$", "string"))
     content = F.when(F.col("value_type") == "object", decode_base64(text))

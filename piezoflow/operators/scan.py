@@ -67,3 +67,24 @@ def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     joined = with_local.join(carry, on=[*keys, chunk], how="left")
     return (joined.withColumn(out, F.coalesce(F.col(tmp_local), F.col(tmp_carry)))
             .drop(tmp_val, tmp_local, tmp_carry))
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                chunk: str, value: Column, out: str) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` per key in ``order``, current
+    row included, computed chunk by chunk like ``running_last``."""
+    keys = list(keys)
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    tmp_val, tmp_local, tmp_tot, tmp_carry = (f"__{out}_{s}" for s in ("val", "local", "tot", "carry"))
+    base = df.withColumn(tmp_val, F.coalesce(value, F.lit(0)))
+    local_w = (Window.partitionBy(*keys, chunk).orderBy(*order_cols)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    with_local = base.withColumn(tmp_local, F.sum(tmp_val).over(local_w))
+    totals = base.groupBy(*keys, chunk).agg(F.sum(tmp_val).alias(tmp_tot))
+    carry_w = (Window.partitionBy(*keys).orderBy(chunk)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (totals.withColumn(tmp_carry, F.coalesce(F.sum(tmp_tot).over(carry_w), F.lit(0)))
+             .select(*keys, chunk, tmp_carry))
+    joined = with_local.join(carry, on=[*keys, chunk], how="left")
+    return (joined.withColumn(out, F.col(tmp_local) + F.coalesce(F.col(tmp_carry), F.lit(0)))
+            .drop(tmp_val, tmp_local, tmp_carry))

@@ -1,58 +1,77 @@
 """The message stages of the reconciliation, wired once per query.
 
-Each attribute is a lazy DataFrame; a query uses only what it needs and Spark
-prunes the rest of the plan.
+Stages are built lazily. The sessionized log, which every later stage reads,
+is written once below the checkpoint root so the upstream plan runs once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from piezoflow.operators import messages as msg
 from piezoflow.operators.scan import DEFAULT_CHUNK_SECONDS
+from piezoflow.session import materialize
 
 
-@dataclass
 class MessageFlow:
-    routed: DataFrame
-    parsed: DataFrame
-    sessionized: DataFrame
-    bursts: DataFrame
-    deciders: DataFrame
-    batches: DataFrame
-    decoded: DataFrame
-    photos: DataFrame
-    rejected: DataFrame
-
-
-def message_flow(messages: DataFrame, gap_seconds: int = msg.GAP_SECONDS,
+    """Route, parse, sessionize and split a message log into its stages."""
+
+    def __init__(self, messages: DataFrame, gap_seconds: int = msg.GAP_SECONDS,
                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
                  readings_topic: str = msg.READINGS_TOPIC, photo_root: str = msg.PHOTO_ROOT,
-                 own_prefix: str = msg.OWN_OUTPUT_PREFIX) -> MessageFlow:
-    """Route, parse, sessionize and split a message log into its stages."""
-    routed = msg.route_messages(messages.select("seq", "stream_id", "ts", "ingested_at",
-                                                "topic", "payload"),
-                                readings_topic, photo_root, own_prefix)
-    parsed = msg.parse_messages(routed)
-    accepted = msg.accepted_messages(parsed)
-    sessionized = msg.sessionize(accepted, gap_seconds, chunk_seconds)
-    bursts = msg.message_bursts(sessionized, gap_seconds)
-    deciders = msg.deciding_batches(sessionized)
-    batches = msg.burst_batches(deciders, bursts)
-    decoded = msg.decode_photos(sessionized)
-    photos = msg.valid_photos(decoded)
-    rejected = msg.rejected_messages(parsed, decoded, deciders)
-    return MessageFlow(routed, parsed, sessionized, bursts, deciders, batches, decoded,
-                       photos, rejected)
-
-
-def accepted_not_rejected(flow: MessageFlow) -> DataFrame:
-    """Accepted messages that no later stage rejected."""
-    later = flow.rejected.select("seq")
-    return flow.sessionized.join(later, on="seq", how="left_anti")
-
-
-__all__ = ["MessageFlow", "message_flow", "accepted_not_rejected", "F"]
+                 own_prefix: str = msg.OWN_OUTPUT_PREFIX, cut_lineage: bool = True):
+        self.messages = messages.select("seq", "stream_id", "ts", "ingested_at", "topic", "payload")
+        self.gap_seconds = gap_seconds
+        self.chunk_seconds = chunk_seconds
+        self.readings_topic = readings_topic
+        self.photo_root = photo_root
+        self.own_prefix = own_prefix
+        self.cut_lineage = cut_lineage
+
+    def _cut(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.cut_lineage else df
+
+    @cached_property
+    def routed(self) -> DataFrame:
+        return msg.route_messages(self.messages, self.readings_topic, self.photo_root,
+                                  self.own_prefix)
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return msg.parse_messages(self.routed)
+
+    @cached_property
+    def sessionized(self) -> DataFrame:
+        accepted = msg.accepted_messages(self.parsed).drop("value", "reject_reason")
+        return self._cut(msg.sessionize(accepted, self.gap_seconds, self.chunk_seconds),
+                         "sessionized")
+
+    @cached_property
+    def bursts(self) -> DataFrame:
+        return msg.message_bursts(self.sessionized, self.gap_seconds)
+
+    @cached_property
+    def deciders(self) -> DataFrame:
+        return msg.deciding_batches(self.sessionized)
+
+    @cached_property
+    def batches(self) -> DataFrame:
+        return msg.burst_batches(self.deciders, self.bursts)
+
+    @cached_property
+    def decoded(self) -> DataFrame:
+        return msg.decode_photos(self.sessionized)
+
+    @cached_property
+    def photos(self) -> DataFrame:
+        return msg.valid_photos(self.decoded)
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return msg.rejected_messages(self.parsed, self.decoded, self.deciders)
+
+
+def message_flow(messages: DataFrame, **options) -> MessageFlow:
+    return MessageFlow(messages, **options)

@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -52,3 +53,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet below the checkpoint root and return a
+    DataFrame reading it back.
+
+    Used where several later stages share one intermediate result: the plan
+    upstream runs once, lineage is cut, and a lost executor re-reads the shared
+    files instead of recomputing the whole history.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
