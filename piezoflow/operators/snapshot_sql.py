@@ -120,3 +120,33 @@ FROM inspections i
 WHERE NOT EXISTS (SELECT 1 FROM instruments p WHERE p.instrument_id = i.instrument_id)
 GROUP BY instrument_id
 """
+
+# Daily history for 2025-03-01 .. 2025-04-30: per day, the latest inspection at
+# or before 06:00 America/Sao_Paulo of that day, by correlated subquery.
+DAILY_SNAPSHOT_HISTORY_SQL = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS snapshot_day,
+         timezone('America/Sao_Paulo', CAST(d AS TIMESTAMP) + INTERVAL 6 HOUR) AS cutoff
+  FROM range(DATE '2025-03-01', DATE '2025-05-01', INTERVAL 1 DAY) t(d)),
+a AS (SELECT DISTINCT instrument_id, type FROM instruments WHERE {ACTIVE_FILTER_SQL})
+SELECT days.snapshot_day, a.instrument_id,
+       coalesce(nullif({cp1252_sql('a.type')}, ''), 'OUTROS') AS group_type,
+       (SELECT max(i.inspected_at) FROM inspections i
+         WHERE i.instrument_id = a.instrument_id AND i.inspected_at <= days.cutoff) AS inspected_at,
+       (SELECT max(i.reading) FROM inspections i
+         WHERE i.instrument_id = a.instrument_id
+           AND i.inspected_at = (SELECT max(j.inspected_at) FROM inspections j
+                                 WHERE j.instrument_id = a.instrument_id
+                                   AND j.inspected_at <= days.cutoff)) AS reading
+FROM a, days
+"""
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH h AS ({DAILY_SNAPSHOT_HISTORY_SQL}),
+l AS (SELECT *, lag(inspected_at) OVER w AS prev_inspected_at, lag(reading) OVER w AS prev_reading,
+             lag(snapshot_day) OVER w AS prev_day
+      FROM h WINDOW w AS (PARTITION BY instrument_id ORDER BY snapshot_day))
+SELECT snapshot_day, instrument_id, prev_inspected_at, prev_reading, inspected_at, reading
+FROM l WHERE prev_day IS NOT NULL
+  AND (inspected_at IS DISTINCT FROM prev_inspected_at OR reading IS DISTINCT FROM prev_reading)
+"""

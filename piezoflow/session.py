@@ -31,18 +31,22 @@ def build_session(master: str | None = None, app_name: str = "piezoflow",
     return builder.getOrCreate()
 
 
+def checkpoint_root_or_none(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state between runs write below it, so the
     folder must be visible to every executor (HDFS, object store, NFS).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = checkpoint_root_or_none(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    return root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
@@ -64,6 +68,9 @@ def materialize(df, name: str):
     files instead of recomputing the whole history.
     """
     spark = df.sparkSession
+    if checkpoint_root_or_none(spark) is None:
+        # Without a shared folder the plan stays whole: correct, only slower.
+        return df
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
