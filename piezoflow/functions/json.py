@@ -25,6 +25,15 @@ def parse_single_value(text: Column) -> Column:
     return F.when(F.size(elems) == 1, F.element_at(elems, 1))
 
 
+def text_value_type(text: Column) -> Column:
+    """JSON type of text already known to hold one valid JSON value, read from
+    its first non-blank character (no parsing)."""
+    first = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
+    return (F.when(first == "{", "object").when(first == "[", "array")
+            .when(first == '"', "string").when(first.isin("t", "f"), "boolean")
+            .when(first == "n", "null").otherwise("number"))
+
+
 def value_type(v: Column) -> Column:
     """JSON type of a VARIANT: object, array, string, number, boolean or null."""
     schema = F.schema_of_variant(v)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from piezoflow.functions.json import is_falsy, parse_single_value, value_type
+from piezoflow.functions.json import is_falsy, parse_single_value, text_value_type
 from piezoflow.functions.photos import decode_base64
 from piezoflow.operators.scan import DEFAULT_CHUNK_SECONDS, time_chunk
 
@@ -57,13 +57,13 @@ def route_messages(messages: DataFrame, readings_topic: str = READINGS_TOPIC,
 def parse_messages(routed: DataFrame) -> DataFrame:
     """Parse every routed payload once.
 
-    Adds ``value`` (VARIANT), ``value_type`` and ``reject_reason``:
+    Adds ``value_type`` (null when the payload is not valid) and ``reject_reason``:
     'invalid_json' when the payload is not exactly one JSON value,
     'null_photo' for a photo whose payload is JSON null, otherwise null.
     """
-    parsed = routed.withColumn("value", parse_single_value(F.col("payload")))
-    parsed = parsed.withColumn("value_type", value_type(F.col("value")))
-    reason = (F.when(F.col("value").isNull(), "invalid_json")
+    valid = parse_single_value(F.col("payload")).isNotNull()
+    parsed = routed.withColumn("value_type", F.when(valid, text_value_type(F.col("payload"))))
+    reason = (F.when(F.col("value_type").isNull(), "invalid_json")
               .when((F.col("kind") == "photo") & (F.col("value_type") == "null"), "null_photo"))
     return parsed.withColumn("reject_reason", reason)
 
@@ -169,8 +169,8 @@ def deciding_batches(sessionized: DataFrame) -> DataFrame:
     picked = readings.groupBy("stream_id", "burst_first_seq").agg(
         F.max_by(F.struct("seq", "ts", "topic", "payload"), F.col("seq")).alias("d"))
     d = picked.select("stream_id", "burst_first_seq", "d.*")
-    value = parse_single_value(F.col("payload"))
-    d = d.withColumn("_value", value).withColumn("_vtype", value_type(F.col("_value")))
+    value = F.try_parse_json(F.col("payload"))
+    d = d.withColumn("_value", value).withColumn("_vtype", text_value_type(F.col("payload")))
     d = d.withColumn("categories", _campo_categories(F.col("payload")))
     outcome = (F.when(is_falsy(F.col("_value"), F.col("_vtype")), "cancelled")
                .when(valid_campo(F.col("_value"), F.col("categories")), "batch")

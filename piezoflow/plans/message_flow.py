@@ -44,7 +44,7 @@ class MessageFlow:
 
     @cached_property
     def sessionized(self) -> DataFrame:
-        accepted = msg.accepted_messages(self.parsed).drop("value", "reject_reason")
+        accepted = msg.accepted_messages(self.parsed).drop("reject_reason")
         return self._cut(msg.sessionize(accepted, self.gap_seconds, self.chunk_seconds),
                          "sessionized")
 
