@@ -150,3 +150,13 @@ SELECT snapshot_day, instrument_id, prev_inspected_at, prev_reading, inspected_a
 FROM l WHERE prev_day IS NOT NULL
   AND (inspected_at IS DISTINCT FROM prev_inspected_at OR reading IS DISTINCT FROM prev_reading)
 """
+
+LOAD_INSTRUMENTS_SQL = """
+SELECT DISTINCT instrument_id, tag, name, type, status, company_id
+FROM instruments WHERE instrument_id IS NOT NULL
+"""
+
+LOAD_INSPECTIONS_SQL = """
+SELECT instrument_id, inspected_at, reading, count(*) AS copies
+FROM inspections GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from piezoflow.operators import messages as msg
 from piezoflow.operators.scan import DEFAULT_CHUNK_SECONDS
@@ -21,7 +22,8 @@ class MessageFlow:
     def __init__(self, messages: DataFrame, gap_seconds: int = msg.GAP_SECONDS,
                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
                  readings_topic: str = msg.READINGS_TOPIC, photo_root: str = msg.PHOTO_ROOT,
-                 own_prefix: str = msg.OWN_OUTPUT_PREFIX, cut_lineage: bool = True):
+                 own_prefix: str = msg.OWN_OUTPUT_PREFIX, cut_lineage: bool = True,
+                 closed_until=None):
         self.messages = messages.select("seq", "stream_id", "ts", "ingested_at", "topic", "payload")
         self.gap_seconds = gap_seconds
         self.chunk_seconds = chunk_seconds
@@ -29,6 +31,8 @@ class MessageFlow:
         self.photo_root = photo_root
         self.own_prefix = own_prefix
         self.cut_lineage = cut_lineage
+        # Bursts flushing after this instant stay open (None: all are closed).
+        self.closed_until = closed_until
 
     def _cut(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.cut_lineage else df
@@ -52,17 +56,38 @@ class MessageFlow:
     def bursts(self) -> DataFrame:
         return msg.message_bursts(self.sessionized, self.gap_seconds)
 
+    @cached_property
+    def closed_bursts(self) -> DataFrame:
+        if self.closed_until is None:
+            return self.bursts
+        return self.bursts.where(F.col("flush_ts") <= F.lit(self.closed_until).cast("timestamp"))
+
+    @cached_property
+    def closed_messages(self) -> DataFrame:
+        """Accepted messages of closed bursts."""
+        if self.closed_until is None:
+            return self.sessionized
+        keys = self.closed_bursts.select("stream_id", F.col("first_seq").alias("burst_first_seq"))
+        return self.sessionized.join(keys, on=["stream_id", "burst_first_seq"], how="left_semi")
+
+    @cached_property
+    def open_messages(self) -> DataFrame:
+        """Accepted messages of bursts still open, in the log's own columns."""
+        keys = self.closed_bursts.select("stream_id", F.col("first_seq").alias("burst_first_seq"))
+        return (self.sessionized.join(keys, on=["stream_id", "burst_first_seq"], how="left_anti")
+                .select("seq", "stream_id", "ts", "ingested_at", "topic", "payload"))
+
     @cached_property
     def deciders(self) -> DataFrame:
-        return msg.deciding_batches(self.sessionized)
+        return msg.deciding_batches(self.closed_messages)
 
     @cached_property
     def batches(self) -> DataFrame:
-        return msg.burst_batches(self.deciders, self.bursts)
+        return msg.burst_batches(self.deciders, self.closed_bursts)
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return msg.decode_photos(self.sessionized)
+        return msg.decode_photos(self.closed_messages)
 
     @cached_property
     def photos(self) -> DataFrame:

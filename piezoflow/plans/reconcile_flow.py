@@ -23,9 +23,12 @@ class ReconcileFlow:
 
     def __init__(self, messages: DataFrame, store_ids: DataFrame,
                  base_url: str = PHOTO_BASE_URL, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-                 cut_lineage: bool = True, **message_options):
+                 cut_lineage: bool = True, prior_pending: DataFrame | None = None,
+                 **message_options):
         self.messages = MessageFlow(messages, chunk_seconds=chunk_seconds,
                                     cut_lineage=cut_lineage, **message_options)
+        # Uploads left pending by earlier runs, in the shape of valid photos.
+        self.prior_pending = prior_pending
         self.store_ids = store_ids
         self.base_url = base_url
         self.chunk_seconds = chunk_seconds
@@ -34,13 +37,21 @@ class ReconcileFlow:
     def _cut(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.cut_lineage else df
 
+    @cached_property
+    def photos(self) -> DataFrame:
+        """Valid uploads of the closed bursts, plus those carried in as pending."""
+        own = self.messages.photos
+        if self.prior_pending is None:
+            return own
+        return own.unionByName(self.prior_pending.select(*own.columns))
+
     @cached_property
     def readings(self) -> DataFrame:
         return self._cut(rc.explode_readings(self.messages.batches), "readings")
 
     @cached_property
     def events(self) -> DataFrame:
-        return self._cut(rc.match_photos(self.readings, self.messages.photos, self.chunk_seconds),
+        return self._cut(rc.match_photos(self.readings, self.photos, self.chunk_seconds),
                          "photo_events")
 
     @cached_property
@@ -69,7 +80,13 @@ class ReconcileFlow:
 
     @cached_property
     def pending(self) -> DataFrame:
-        return rc.pending_photos(self.events, self.messages.photos)
+        return rc.pending_photos(self.events, self.photos)
+
+    @cached_property
+    def pending_state(self) -> DataFrame:
+        """Pending uploads with their bytes and burst, to carry into a later run."""
+        keep = self.pending.select("photo_seq")
+        return self.photos.join(keep.withColumnRenamed("photo_seq", "seq"), on="seq", how="left_semi")
 
 
 def reconcile_flow(messages: DataFrame, store_ids: DataFrame, **options) -> ReconcileFlow:
@@ -103,8 +120,10 @@ def final_store(rf: ReconcileFlow, photo_store: DataFrame) -> DataFrame:
     order = F.struct("flush_ts", "batch_seq", "cat_pos", "pos")
     last = (writes.groupBy(F.col("reading_id").alias("photo_id"))
             .agg(F.max_by("photo_seq", order).alias("written_seq")))
-    content = rf.messages.photos.select(F.col("seq").alias("written_seq"), "content")
+    content = rf.photos.select(F.col("seq").alias("written_seq"), "content")
     written = last.join(content, on="written_seq").select("photo_id", "content", "written_seq")
+    previous_seq = (F.col("written_seq") if "written_seq" in photo_store.columns
+                    else F.lit(None).cast("long"))
     untouched = (photo_store.join(last.select("photo_id"), on="photo_id", how="left_anti")
-                 .select("photo_id", "content", F.lit(None).cast("long").alias("written_seq")))
+                 .select("photo_id", "content", previous_seq.alias("written_seq")))
     return untouched.unionByName(written)
