@@ -21,12 +21,14 @@ def load_instruments(spark: SparkSession, extract: DataFrame, root: str, run_id:
     row per instrument_id; the new register replaces the old one in a single
     commit, so readers see either the old or the new table.
     """
-    rows = extract.select(*REGISTER_COLUMNS)
-    bad = rows.where(F.col("instrument_id").isNull()).withColumn("reason", F.lit("null_instrument_id"))
-    good = rows.where(F.col("instrument_id").isNotNull()).dropDuplicates(["instrument_id"])
-    versioned.write_table(good, root, run_id, "register")
-    versioned.write_table(bad, root, run_id, "quarantine")
-    versioned.commit(spark, root, run_id)
+    attempt = versioned.begin(spark, root, run_id)
+    if attempt is not None:
+        rows = extract.select(*REGISTER_COLUMNS)
+        bad = rows.where(F.col("instrument_id").isNull()).withColumn("reason", F.lit("null_instrument_id"))
+        good = rows.where(F.col("instrument_id").isNotNull()).dropDuplicates(["instrument_id"])
+        attempt.write(good, "register")
+        attempt.write(bad, "quarantine")
+        attempt.commit()
     return versioned.latest_table(spark, root, "register", INSTRUMENTS)
 
 
@@ -39,11 +41,14 @@ def load_inspections(spark: SparkSession, extract: DataFrame, root: str, run_id:
     extract again, in any order, leaves the same table; a stopped load is
     simply repeated under the same run id.
     """
-    key = ["instrument_id", "inspected_at", "reading"]
-    fresh = extract.select(*key).groupBy(*key).agg(F.count("*").alias("copies"))
-    before = versioned.latest_table(spark, root, "inspections", INSPECTION_TABLE_SCHEMA, before=run_id)
-    cond = [before[c].eqNullSafe(fresh[c]) for c in key]
-    kept = before.join(fresh, on=cond, how="left_anti")
-    versioned.write_table(kept.unionByName(fresh), root, run_id, "inspections")
-    versioned.commit(spark, root, run_id)
+    attempt = versioned.begin(spark, root, run_id)
+    if attempt is not None:
+        key = ["instrument_id", "inspected_at", "reading"]
+        fresh = extract.select(*key).groupBy(*key).agg(F.count("*").alias("copies"))
+        before = versioned.latest_table(spark, root, "inspections", INSPECTION_TABLE_SCHEMA,
+                                        before=run_id)
+        cond = [before[c].eqNullSafe(fresh[c]) for c in key]
+        kept = before.join(fresh, on=cond, how="left_anti")
+        attempt.write(kept.unionByName(fresh), "inspections")
+        attempt.commit()
     return versioned.latest_table(spark, root, "inspections", INSPECTION_TABLE_SCHEMA, before=run_id + 1)

@@ -27,10 +27,12 @@ def publish_retained(spark: SparkSession, snapshot: DataFrame, root: str,
     so repeating a run rewrites the same committed state.
     """
     run_id = int(run_at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    before = versioned.latest_table(spark, root, "retained", RETAINED_SCHEMA, before=run_id)
-    fresh = snapshot.select("topic", "payload", F.lit(run_at).cast("timestamp").alias("published_at"))
-    kept = before.join(fresh.select("topic"), on="topic", how="left_anti")
-    state = kept.unionByName(fresh)
-    versioned.write_table(state, root, run_id, "retained")
-    versioned.commit(spark, root, run_id)
+    attempt = versioned.begin(spark, root, run_id)
+    if attempt is not None:
+        before = versioned.latest_table(spark, root, "retained", RETAINED_SCHEMA, before=run_id)
+        fresh = snapshot.select("topic", "payload",
+                                F.lit(run_at).cast("timestamp").alias("published_at"))
+        kept = before.join(fresh.select("topic"), on="topic", how="left_anti")
+        attempt.write(kept.unionByName(fresh), "retained")
+        attempt.commit()
     return versioned.latest_table(spark, root, "retained", RETAINED_SCHEMA, before=run_id + 1)

@@ -1,14 +1,17 @@
 """Tables kept as a log of committed runs in a shared folder.
 
-A run writes each of its outputs below ``<root>/runs/<run id>/<table>`` and
-then creates the ``_COMMITTED`` marker. Readers only see committed runs, so a
-run that stops midway is invisible and repeating it rewrites the same folder.
-This gives atomic, idempotent commits on any Hadoop-compatible file system
-without a table format.
+Every attempt of run ``r`` writes its outputs into a fresh folder
+``<root>/runs/<r>/<attempt>/<table>`` and then creates ``_COMMITTED`` there.
+Readers only see committed attempts (the first one, if a race ever commits
+two), so a run that stops midway is invisible, and repeating a committed run
+is a no-op. Nothing is overwritten or deleted, which keeps commits atomic and
+idempotent on any Hadoop-compatible file system without a table format.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,48 +24,73 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def run_path(root: str, run_id: int) -> str:
+def _run_dir(root: str, run_id: int) -> str:
     return f"{root}/runs/{run_id:012d}"
 
 
+def committed_attempt(spark: SparkSession, root: str, run_id: int) -> str | None:
+    """Folder of the committed attempt of a run, or None."""
+    fs, base, jvm = _fs(spark, _run_dir(root, run_id))
+    if not fs.exists(base):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory())
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{_run_dir(root, run_id)}/{name}/{MARKER}")):
+            return f"{_run_dir(root, run_id)}/{name}"
+    return None
+
+
 def committed_runs(spark: SparkSession, root: str) -> list[int]:
     """Ids of the committed runs below ``root``, ascending."""
-    fs, base, jvm = _fs(spark, f"{root}/runs")
+    fs, base, _ = _fs(spark, f"{root}/runs")
     if not fs.exists(base):
         return []
-    ids = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-            ids.append(int(name))
-    return sorted(ids)
+    ids = [int(s.getPath().getName()) for s in fs.listStatus(base)
+           if s.getPath().getName().isdigit()]
+    return sorted(r for r in ids if committed_attempt(spark, root, r) is not None)
+
+
+class Attempt:
+    """One attempt of a run: write its tables, then commit them together."""
 
+    def __init__(self, spark: SparkSession, root: str, run_id: int):
+        self.spark = spark
+        self.path = f"{_run_dir(root, run_id)}/{uuid.uuid4().hex}"
 
-def write_table(df: DataFrame, root: str, run_id: int, table: str) -> None:
-    """Write one output of a run, replacing what an earlier attempt left."""
-    df.write.mode("overwrite").parquet(f"{run_path(root, run_id)}/{table}")
+    def write(self, df: DataFrame, table: str) -> None:
+        df.write.parquet(f"{self.path}/{table}")
 
+    def commit(self) -> None:
+        fs, p, _ = _fs(self.spark, f"{self.path}/{MARKER}")
+        fs.create(p, False).close()
 
-def commit(spark: SparkSession, root: str, run_id: int) -> None:
-    """Mark a run complete; its outputs become visible to readers."""
-    fs, p, jvm = _fs(spark, f"{run_path(root, run_id)}/{MARKER}")
-    fs.create(p, True).close()
+
+def begin(spark: SparkSession, root: str, run_id: int) -> Attempt | None:
+    """Start run ``run_id``, or return None when it is committed already."""
+    if committed_attempt(spark, root, run_id) is not None:
+        return None
+    return Attempt(spark, root, run_id)
+
+
+def _paths(spark: SparkSession, root: str, table: str, before: int | None) -> list[str]:
+    runs = [r for r in committed_runs(spark, root) if before is None or r < before]
+    return [f"{committed_attempt(spark, root, r)}/{table}" for r in runs]
 
 
 def latest_table(spark: SparkSession, root: str, table: str, schema: StructType,
                  before: int | None = None) -> DataFrame:
     """The table as of the latest committed run (before ``before`` if given),
     or an empty DataFrame of ``schema``."""
-    runs = [r for r in committed_runs(spark, root) if before is None or r < before]
-    if not runs:
+    paths = _paths(spark, root, table, before)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{run_path(root, runs[-1])}/{table}")
+    return spark.read.schema(schema).parquet(paths[-1])
 
 
 def all_appended(spark: SparkSession, root: str, table: str, schema: StructType,
                  before: int | None = None) -> DataFrame:
     """Union of an append-only table over every committed run."""
-    runs = [r for r in committed_runs(spark, root) if before is None or r < before]
-    if not runs:
+    paths = _paths(spark, root, table, before)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{run_path(root, r)}/{table}" for r in runs])
+    return spark.read.schema(schema).parquet(*paths)

@@ -72,14 +72,16 @@ def deliver_batches(spark: SparkSession, batches: DataFrame, make_sender: Callab
     pool). Attempt ids are derived from (stream, batch, attempt time), so a
     repeated run reproduces the same ids.
     """
-    sent = batches.select("stream_id", "batch_seq", "payload").mapInPandas(
-        _send_partition(make_sender), _OUT)
-    attempts = sent.select(
-        F.xxhash64("stream_id", "batch_seq", F.lit(attempted_at.isoformat())).alias("attempt_id"),
-        "stream_id", "batch_seq", F.lit(attempted_at).cast("timestamp").alias("attempted_at"),
-        "http_status", "error")
-    versioned.write_table(attempts, root, run_id, "attempts")
-    versioned.commit(spark, root, run_id)
+    attempt = versioned.begin(spark, root, run_id)
+    if attempt is not None:
+        sent = batches.select("stream_id", "batch_seq", "payload").mapInPandas(
+            _send_partition(make_sender), _OUT)
+        attempts = sent.select(
+            F.xxhash64("stream_id", "batch_seq", F.lit(attempted_at.isoformat())).alias("attempt_id"),
+            "stream_id", "batch_seq", F.lit(attempted_at).cast("timestamp").alias("attempted_at"),
+            "http_status", "error")
+        attempt.write(attempts, "attempts")
+        attempt.commit()
     return versioned.latest_table(spark, root, "attempts", WEBHOOK_LOG, before=run_id + 1)
 
 

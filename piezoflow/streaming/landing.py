@@ -22,6 +22,9 @@ QUARANTINE_SCHEMA = T.StructType(MESSAGES.fields + [T.StructField("reason", T.St
 
 
 def land_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
+    attempt = versioned.begin(spark, root, batch_id)
+    if attempt is None:
+        return
     missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED])
     checked = batch.withColumn("_missing", missing)
     bad = (checked.where(F.col("_missing") != "")
@@ -29,9 +32,9 @@ def land_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int)
     good = checked.where(F.col("_missing") == "").drop("_missing").dropDuplicates(["seq"])
     landed = versioned.all_appended(spark, root, "landed", MESSAGES, before=batch_id).select("seq")
     new = good.join(landed, on="seq", how="left_anti")
-    versioned.write_table(new, root, batch_id, "landed")
-    versioned.write_table(bad, root, batch_id, "quarantine")
-    versioned.commit(spark, root, batch_id)
+    attempt.write(new, "landed")
+    attempt.write(bad, "quarantine")
+    attempt.commit()
 
 
 def start_landing(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str,

@@ -25,11 +25,14 @@ def changed_latest(inspections: DataFrame) -> DataFrame:
 
 
 def upsert_latest(spark: SparkSession, changed: DataFrame, root: str, batch_id: int) -> None:
+    attempt = versioned.begin(spark, root, batch_id)
+    if attempt is None:
+        return
     before = versioned.latest_table(spark, root, "latest", INSPECTIONS, before=batch_id)
     state = before.join(changed.select("instrument_id"), on="instrument_id", how="left_anti") \
         .unionByName(changed)
-    versioned.write_table(state, root, batch_id, "latest")
-    versioned.commit(spark, root, batch_id)
+    attempt.write(state, "latest")
+    attempt.commit()
 
 
 def start_latest_reading_stream(spark: SparkSession, source_dir: str, root: str,

@@ -18,11 +18,11 @@ def test_retained_upsert_keeps_vanished_topics(spark):
     first = spark.createDataFrame([("a/PZ", "[1]"), ("a/PV", "[2]")], "topic string, payload string")
     second = spark.createDataFrame([("a/PZ", "[3]")], "topic string, payload string")
     publish_retained(spark, first, root, t1)
-    out = publish_retained(spark, second, root, t2)
-    again = publish_retained(spark, second, root, t2)
+    out = sorted(map(tuple, publish_retained(spark, second, root, t2).collect()))
+    again = sorted(map(tuple, publish_retained(spark, second, root, t2).collect()))
     expected = [("a/PV", "[2]", t1), ("a/PZ", "[3]", t2)]
-    assert sorted(map(tuple, out.collect())) == expected
-    assert sorted(map(tuple, again.collect())) == expected
+    assert out == expected
+    assert again == expected
     empty = spark.createDataFrame([], RETAINED_SCHEMA).select("topic", "payload")
     assert sorted(map(tuple, publish_retained(spark, empty, root, dt.datetime(2025, 1, 3)).collect())) == expected
 
@@ -42,8 +42,8 @@ def test_incremental_equals_bounded(spark, sf001):
     bounded = jobs.reconcile_messages(spark, messages, store, bounded_root)
     boundaries = job_queries.slice_boundaries(messages, dt.timedelta(days=10))
     inc = jobs.reconcile_incremental(spark, messages, store, inc_root, boundaries)
-    as_json = lambda df: {(r.stream_id, r.batch_seq): (json.loads(r.payload), r.flush_ts)
-                          for r in df.collect()}
+    def as_json(df):
+        return {(r.stream_id, r.batch_seq): (json.loads(r.payload), r.flush_ts) for r in df.collect()}
     assert as_json(inc) == as_json(bounded)
     for table, schema in [("catalog", jobs.CATALOG_SCHEMA), ("rejects", jobs.REJECT_SCHEMA),
                           ("store", jobs.STORE_SCHEMA), ("pending", jobs.PENDING_SCHEMA)]:

@@ -31,6 +31,7 @@ T0 = dt.datetime(2024, 1, 15, 12, 0, 0)
 
 
 def _log(spark, rows):
+    """Made-up messages for the tests; some payloads are malformed on purpose."""
     full = [(seq, stream, T0 + dt.timedelta(seconds=t), T0 + dt.timedelta(seconds=t), topic, payload)
             for seq, stream, t, topic, payload in rows]
     return spark.createDataFrame(full, MESSAGES)
