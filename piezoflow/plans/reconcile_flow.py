@@ -112,6 +112,35 @@ def store_writes(rf: ReconcileFlow) -> DataFrame:
     return rc.with_flush(rf.matches, rf.readings)
 
 
+def run_writes(rf: ReconcileFlow) -> DataFrame:
+    """The store writes of this run: per photo id its last consumed upload,
+    with the bytes joined back only for those winners."""
+    writes = store_writes(rf)
+    order = F.struct("flush_ts", "batch_seq", "cat_pos", "pos")
+    last = (writes.groupBy(F.col("reading_id").alias("photo_id"))
+            .agg(F.max_by(F.struct("photo_seq", "flush_ts", "batch_seq", "cat_pos", "pos"), order)
+                 .alias("w")))
+    content = rf.photos.select(F.col("seq").alias("written_seq"), "content")
+    return (last.select("photo_id", F.col("w.photo_seq").alias("written_seq"),
+                        F.col("w.flush_ts").alias("flush_ts"), F.col("w.batch_seq").alias("batch_seq"),
+                        F.col("w.cat_pos").alias("cat_pos"), F.col("w.pos").alias("pos"))
+            .join(content, on="written_seq")
+            .select("photo_id", "content", "written_seq", "flush_ts", "batch_seq", "cat_pos", "pos"))
+
+
+def store_view(photo_store: DataFrame, writes: DataFrame) -> DataFrame:
+    """The store as readers see it: the initial store overlaid with the
+    appended writes, the latest write of each id winning. The winner is picked
+    on keys alone and only the winning bytes are joined back."""
+    order = F.struct("flush_ts", "batch_seq", "cat_pos", "pos")
+    last = (writes.groupBy("photo_id").agg(F.max_by("written_seq", order).alias("written_seq")))
+    written = last.join(writes.select("written_seq", "content"), on="written_seq").select(
+        "photo_id", "content", "written_seq")
+    untouched = (photo_store.join(last.select("photo_id"), on="photo_id", how="left_anti")
+                 .select("photo_id", "content", F.lit(None).cast("long").alias("written_seq")))
+    return untouched.unionByName(written)
+
+
 def final_store(rf: ReconcileFlow, photo_store: DataFrame) -> DataFrame:
     """The store after reconciliation: the last write of each id wins, ids
     never written keep their stored content. Bytes are joined back only for

@@ -2,7 +2,7 @@
 
 Each micro-batch quarantines rows that do not fit (null seq or a required
 column missing), drops seqs already landed by earlier committed batches, and
-commits its rows under its batch id. Replaying a batch after a stop rewrites
+commits its rows under its batch id (a replayed micro-batch is skipped). Replaying a batch after a stop rewrites
 the same folder; replaying a file adds nothing.
 """
 
@@ -30,7 +30,13 @@ def land_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int)
     bad = (checked.where(F.col("_missing") != "")
            .withColumn("reason", F.concat(F.lit("null:"), F.col("_missing"))).drop("_missing"))
     good = checked.where(F.col("_missing") == "").drop("_missing").dropDuplicates(["seq"])
-    landed = versioned.all_appended(spark, root, "landed", MESSAGES, before=batch_id).select("seq")
+    # A replayed row keeps its landing time, so only landed rows of the batch's
+    # landing-time range can repeat it; Parquet statistics skip the rest.
+    lo, hi = good.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    landed = versioned.all_appended(spark, root, "landed", MESSAGES, before=batch_id)
+    if lo is not None:
+        landed = landed.where(F.col("ingested_at").between(F.lit(lo), F.lit(hi)))
+    landed = landed.select("seq")
     new = good.join(landed, on="seq", how="left_anti")
     attempt.write(new, "landed")
     attempt.write(bad, "quarantine")

@@ -8,6 +8,11 @@ from piezoflow.sinks.retained import RETAINED_SCHEMA, publish_retained
 from piezoflow.sources.tables import read_inspections, read_messages, read_photo_store
 
 
+def final_store_direct(spark, data_dir):
+    from piezoflow.plans import reconcile_queries
+    return reconcile_queries.store_photos(spark, data_dir)
+
+
 def _root():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
@@ -46,9 +51,13 @@ def test_incremental_equals_bounded(spark, sf001):
         return {(r.stream_id, r.batch_seq): (json.loads(r.payload), r.flush_ts) for r in df.collect()}
     assert as_json(inc) == as_json(bounded)
     for table, schema in [("catalog", jobs.CATALOG_SCHEMA), ("rejects", jobs.REJECT_SCHEMA),
-                          ("store", jobs.STORE_SCHEMA), ("pending", jobs.PENDING_SCHEMA)]:
+                          ("pending", jobs.PENDING_SCHEMA)]:
         assert rows_of(jobs.accumulated(spark, inc_root, table, schema)) == \
             rows_of(jobs.accumulated(spark, bounded_root, table, schema))
+    assert rows_of(jobs.final_photo_store(spark, inc_root, store)) == \
+        rows_of(jobs.final_photo_store(spark, bounded_root, store))
+    assert rows_of(jobs.final_photo_store(spark, bounded_root, store)) == \
+        rows_of(final_store_direct(spark, sf001))
     # Repeating a committed run changes nothing.
     jobs.reconcile_step(spark, messages, store, inc_root, 2, boundaries[1])
     assert as_json(jobs.accumulated(spark, inc_root, "batches", jobs.BATCH_SCHEMA)) == as_json(bounded)
