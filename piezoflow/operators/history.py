@@ -12,6 +12,7 @@ day) and expanded to days by a generator, never by pairing days with rows.
 from __future__ import annotations
 
 import datetime as dt
+import zoneinfo
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ CUTOFF_HOUR = 6
 
 
 def _cutoff_utc(day: dt.date, tz: str, hour: int):
-    return F.to_utc_timestamp(F.lit(dt.datetime.combine(day, dt.time(hour))), tz)
+    """The cutoff instant of ``day`` as a UTC literal, so the filter on it is
+    pushed into the Parquet scan."""
+    local = dt.datetime.combine(day, dt.time(hour), tzinfo=zoneinfo.ZoneInfo(tz))
+    return F.lit(local.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
 
 
 def visible_day(ts, tz: str = PUBLICATION_TZ, hour: int = CUTOFF_HOUR):
