@@ -4,8 +4,8 @@ DELIVERY_OUTCOMES_SQL = """
 SELECT stream_id, batch_seq, count(*) AS attempts,
        bool_or(coalesce(http_status BETWEEN 200 AND 299, false)) AS delivered,
        min(attempted_at) FILTER (WHERE http_status BETWEEN 200 AND 299) AS first_success_at,
-       arg_max(http_status, (attempted_at, attempt_id)) AS last_status,
-       arg_max(error, (attempted_at, attempt_id)) AS last_error
+       arg_max({'s': http_status, 'e': error}, (attempted_at, attempt_id)).s AS last_status,
+       arg_max({'s': http_status, 'e': error}, (attempted_at, attempt_id)).e AS last_error
 FROM webhook_log GROUP BY stream_id, batch_seq
 """
 
