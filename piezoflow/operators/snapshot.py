@@ -117,15 +117,24 @@ def all_companies_snapshot(instruments: DataFrame, inspections: DataFrame,
         "inspected_at", "reading", "group_type")
 
 
-def snapshot_groups(items: DataFrame) -> DataFrame:
+def snapshot_groups(items: DataFrame, bucket_bits: int = 16) -> DataFrame:
     """Per publication group: member count, ascending member ids and how many
-    members have no type of their own."""
+    members have no type of their own.
+
+    Ids are sorted per (group, range of ids) by many tasks; the group's list is
+    then the concatenation of its pre-sorted ranges.
+    """
     no_type = F.col("type").isNull() | (F.col("type") == "")
-    return items.groupBy("group_type").agg(
-        F.count("*").alias("item_count"),
-        F.sort_array(F.collect_list("instrument_id")).alias("instrument_ids"),
-        F.count(F.when(no_type, 1)).alias("null_type_count"),
-    )
+    bucket = F.shiftright(F.col("instrument_id"), bucket_bits)
+    parts = items.groupBy("group_type", bucket.alias("bucket")).agg(
+        F.count("*").alias("n"),
+        F.sort_array(F.collect_list("instrument_id")).alias("ids"),
+        F.count(F.when(no_type, 1)).alias("no_type"))
+    return parts.groupBy("group_type").agg(
+        F.sum("n").cast("long").alias("item_count"),
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("bucket", "ids"))),
+                              lambda x: x["ids"])).alias("instrument_ids"),
+        F.sum("no_type").cast("long").alias("null_type_count"))
 
 
 # Keys of one published snapshot item, in wire order, with their sources.
