@@ -34,20 +34,6 @@ def text_value_type(text: Column) -> Column:
             .when(first == "n", "null").otherwise("number"))
 
 
-def value_type(v: Column) -> Column:
-    """JSON type of a VARIANT: object, array, string, number, boolean or null."""
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema == "VOID", "null")
-        .otherwise("number")
-    )
-
-
 def is_falsy(v: Column, vtype: Column) -> Column:
     """JavaScript falsiness of a parsed JSON value: null, false, 0 or ""."""
     return (

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from piezoflow.operators import reconcile as rc
 from piezoflow.operators import reconcile_reports as rep
@@ -117,5 +116,3 @@ def carry_over_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending-photo state burst by burst."""
     return rep.carry_over_photos(_flow(spark, data_dir))
 
-
-__all__ = ["F"]
