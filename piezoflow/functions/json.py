@@ -16,13 +16,17 @@ def parse_single_value(text: Column) -> Column:
     """Parse text holding exactly one JSON value into a VARIANT, else null.
 
     ``try_parse_json`` stops after the first complete value and ignores what
-    follows. Wrapping the text in ``[...]`` and requiring a one-element array
-    rejects trailing values and garbage, so ``{"a":1} x`` and ``1 2`` fail.
-    Repeated object keys are rejected by the parser itself.
+    follows, so the text is also checked inside two wrappers. In ``[...]`` it
+    must be a one-element array: text after the value fails unless it starts
+    with ']' (which would close the array early) or ',' (which adds elements).
+    In ``{"v": ...}`` a ']' after the value is a syntax error. Together they
+    accept exactly the texts that are one JSON value. Repeated object keys are
+    rejected by the parser itself.
     """
     elems = F.try_variant_get(
         F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(elems) == 1, F.element_at(elems, 1))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(elems) == 1) & in_object.isNotNull(), F.element_at(elems, 1))
 
 
 def text_value_type(text: Column) -> Column:

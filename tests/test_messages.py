@@ -75,14 +75,18 @@ def test_batch_outcomes(spark):
         (8, "f", 0.0, R, '""'),                                            # cancels
         (9, "g", 0.0, R, '{"a":1} trailing'),                              # not one value
         (10, "h", 0.0, R, '{"a":1,"a":2}'),                                # repeated key
+        (11, "i", 0.0, R, '{"a":1}] x'),                                   # closes early
+        (12, "j", 0.0, R, '[1], [2]'),                                      # two values
+        (13, "k", 0.0, R, ' \n{"Campo":{}} \t'),                           # blanks around
     ])
     flow = MessageFlow(log)
     batches = [(r.stream_id, r.batch_seq, r.category_count, r.reading_count)
                for r in flow.batches.collect()]
-    assert batches == [("a", 2, 3, 1)]
+    assert sorted(batches) == [("a", 2, 3, 1), ("k", 13, 0, 0)]
     rejected = {r.seq: r.reason for r in flow.rejected.collect()}
     assert rejected == {5: "invalid_batch", 6: "invalid_batch", 7: "invalid_batch",
-                        9: "invalid_json", 10: "invalid_json"}
+                        9: "invalid_json", 10: "invalid_json", 11: "invalid_json",
+                        12: "invalid_json"}
 
 
 def test_photo_validation(spark):
