@@ -130,7 +130,7 @@ def run(messages, store_ids):
             if content is None:
                 rejected[r["seq"]] = "invalid_photo"
             else:
-                photos.append((r["photo_id"], r["seq"], content))
+                photos.append((r["photo_id"], r["seq"], content, r["ts"]))
         readings_msgs = [r for r in rows if r["kind"] == "readings"]
         batch = None
         if readings_msgs:
@@ -144,11 +144,15 @@ def run(messages, store_ids):
     plan.sort(key=lambda p: (p[0], p[1]))
     pending = defaultdict(dict)
     store = {i: None for i in store_ids}
-    out_readings, matches, batches = [], [], []
+    out_readings, matches, batches, steps, overwrites, waits = [], [], [], [], [], []
     for flush, _, stream, rows, photos, batch in plan:
-        for pid, seq, content in photos:
-            pending[stream][pid] = (seq, content)
+        before = len(pending[stream])
+        for pid, seq, content, ts in photos:
+            pending[stream][pid] = (seq, content, ts)
+        n_matched = len(matches)
+        step = (stream, rows[0]["seq"], before, len({p[0] for p in photos}))
         if batch is None:
+            steps.append(step + (0, len(pending[stream])))
             continue
         campo = batch["value"]["Campo"]
         n_new = 0
@@ -159,8 +163,11 @@ def run(messages, store_ids):
                 rid = id_text(r.get("id"))
                 photo_seq = None
                 if rid is not None and rid in pending[stream]:
-                    photo_seq, content = pending[stream].pop(rid)
+                    photo_seq, content, uploaded = pending[stream].pop(rid)
                     source = "new"
+                    if rid in store:
+                        overwrites.append((photo_seq, rid, store[rid]))
+                    waits.append((photo_seq, stream, batch["seq"], uploaded, flush))
                     store[rid] = photo_seq
                     matches.append((stream, batch["seq"], cat_pos, pos, rid, photo_seq))
                     n_new += 1
@@ -175,6 +182,8 @@ def run(messages, store_ids):
                 out_readings.append((stream, batch["seq"], flush, cat, cat_pos, pos, rid, source,
                                      photo_seq, url))
         batches.append((stream, batch["seq"], flush, n, n_new))
-    pend = [(s, pid, seq) for s, m in pending.items() for pid, (seq, _) in m.items()]
+        steps.append(step + (len(matches) - n_matched, len(pending[stream])))
+    pend = [(s, pid, seq) for s, m in pending.items() for pid, (seq, _, _) in m.items()]
     return {"readings": out_readings, "matches": matches, "pending": pend, "rejected": rejected,
-            "batches": batches, "store": store, "bursts": bursts}
+            "batches": batches, "store": store, "bursts": bursts, "steps": steps,
+            "overwrites": overwrites, "waits": waits}

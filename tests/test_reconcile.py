@@ -127,3 +127,19 @@ def test_chunked_scan_equals_plain_window_on_hot_key(spark):
     exc = running_last(df, ["k"], ["o"], "chunk", F.col("v"), "exc", inclusive=False).select("k", "o", "exc")
     chunked = inc.join(exc, ["k", "o"])
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, chunked.select("k", "o", "inc", "exc").collect()))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reports_equal_sequential_model(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    expected = _model(data_dir)
+    flow = q._flow(spark, data_dir)
+    from piezoflow.operators import reconcile_reports as reports
+    steps = sorted(tuple(r) for r in reports.carry_over_photos(flow).collect())
+    assert steps == sorted(expected["steps"])
+    overwrites = sorted(tuple(r) for r in reports.photo_overwrites(flow, flow.store_ids).collect())
+    assert overwrites == sorted(expected["overwrites"])
+    waits = sorted((r.photo_seq, r.stream_id, r.batch_seq, r.upload_ts, r.flush_ts)
+                   for r in reports.photo_match_latency(flow).collect())
+    assert waits == sorted(expected["waits"])
+    assert all(r.wait_ms > 0 for r in reports.photo_match_latency(flow).collect())
