@@ -138,3 +138,58 @@ SELECT seq, stream_id, ts, topic, 'invalid_photo' FROM ({PHOTO_CANDIDATES_SQL})
 UNION ALL
 SELECT seq, stream_id, ts, topic, 'invalid_batch' FROM ({DECIDERS_SQL}) d WHERE outcome = 'invalid'
 """
+
+LATE_MESSAGES_SQL = f"""
+WITH s AS ({SESSIONIZED_SQL}),
+b AS (SELECT stream_id, burst_no, max(ts) + INTERVAL 2 SECOND AS flush_ts FROM s GROUP BY ALL)
+SELECT s.seq, s.stream_id, s.burst_first_seq, s.ts, s.ingested_at,
+       floor((epoch_us(s.ingested_at) - epoch_us(b.flush_ts)) / 1000)::BIGINT AS lateness_ms
+FROM s JOIN b USING (stream_id, burst_no)
+WHERE s.ingested_at > b.flush_ts
+"""
+
+SUPERSEDED_BATCHES_SQL = f"""
+WITH s AS ({SESSIONIZED_SQL}), d AS ({DECIDERS_SQL})
+SELECT s.seq, s.stream_id, s.burst_first_seq, d.seq AS winner_seq,
+       CASE d.outcome WHEN 'batch' THEN 'replaced' WHEN 'cancelled' THEN 'cancelled'
+            ELSE 'invalid' END AS outcome
+FROM s JOIN d ON s.stream_id = d.stream_id AND s.burst_first_seq = d.burst_first_seq
+WHERE s.kind = 'readings' AND s.seq <> d.seq
+"""
+
+CANCELLED_BURSTS_SQL = f"""
+WITH b AS ({MESSAGE_BURSTS_SQL}), d AS ({DECIDERS_SQL})
+SELECT b.stream_id, b.first_seq, b.flush_ts,
+       CASE WHEN d.outcome IS NULL THEN 'no_batch' WHEN d.outcome = 'cancelled' THEN 'cancelled'
+            ELSE 'invalid_batch' END AS cause, b.photo_count
+FROM b LEFT JOIN d ON d.stream_id = b.stream_id AND d.burst_first_seq = b.first_seq
+WHERE d.outcome IS NULL OR d.outcome <> 'batch'
+"""
+
+REDELIVERED_MESSAGES_SQL = f"""
+WITH s AS ({SESSIONIZED_SQL})
+SELECT s.seq, s.stream_id,
+       (SELECT min(e.seq) FROM s e WHERE e.stream_id = s.stream_id
+          AND e.burst_first_seq = s.burst_first_seq AND e.topic = s.topic
+          AND e.payload = s.payload) AS original_seq,
+       s.topic
+FROM s
+WHERE EXISTS (SELECT 1 FROM s e WHERE e.stream_id = s.stream_id
+                AND e.burst_first_seq = s.burst_first_seq AND e.topic = s.topic
+                AND e.payload = s.payload AND e.seq < s.seq)
+"""
+
+STREAM_ACTIVITY_SQL = f"""
+WITH r AS ({ROUTED_SQL}), rej AS ({REJECTED_MESSAGES_SQL}), b AS ({MESSAGE_BURSTS_SQL}),
+bb AS ({BURST_BATCHES_SQL}),
+a AS (
+  SELECT r.stream_id, CAST(timezone('UTC', r.ts) AS DATE) AS day,
+         count(*) FILTER (WHERE rej.seq IS NULL) AS accepted, count(rej.seq) AS rejected
+  FROM r LEFT JOIN rej ON rej.seq = r.seq GROUP BY ALL)
+SELECT a.stream_id, a.day, a.accepted, a.rejected,
+       (SELECT count(*) FROM b WHERE b.stream_id = a.stream_id
+          AND CAST(timezone('UTC', b.flush_ts) AS DATE) = a.day) AS bursts,
+       (SELECT count(*) FROM bb WHERE bb.stream_id = a.stream_id
+          AND CAST(timezone('UTC', bb.flush_ts) AS DATE) = a.day) AS batches
+FROM a
+"""

@@ -18,6 +18,11 @@ QUERIES = [
     ("last_photo_per_id", messages_sql.LAST_PHOTO_PER_ID_SQL),
     ("decode_photos", messages_sql.DECODE_PHOTOS_SQL),
     ("rejected_messages", messages_sql.REJECTED_MESSAGES_SQL),
+    ("late_messages", messages_sql.LATE_MESSAGES_SQL),
+    ("superseded_batches", messages_sql.SUPERSEDED_BATCHES_SQL),
+    ("cancelled_bursts", messages_sql.CANCELLED_BURSTS_SQL),
+    ("redelivered_messages", messages_sql.REDELIVERED_MESSAGES_SQL),
+    ("stream_activity", messages_sql.STREAM_ACTIVITY_SQL),
 ]
 
 
