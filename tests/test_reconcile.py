@@ -7,6 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import sequential_model as model
+from helpers import assert_same_as_sql, duck
+from piezoflow.operators import reconcile_sql
 from piezoflow.operators.scan import running_last
 from piezoflow.plans import reconcile_flow as rf
 from piezoflow.plans import reconcile_queries as q
@@ -143,3 +145,17 @@ def test_reports_equal_sequential_model(spark, request, which):
                    for r in reports.photo_match_latency(flow).collect())
     assert waits == sorted(expected["waits"])
     assert all(r.wait_ms > 0 for r in reports.photo_match_latency(flow).collect())
+
+
+SQL_QUERIES = [
+    ("explode_readings", reconcile_sql.EXPLODE_READINGS_SQL),
+    ("photo_urls", reconcile_sql.PHOTO_URLS_SQL),
+    ("readings_without_id", reconcile_sql.READINGS_WITHOUT_ID_SQL),
+    ("unknown_instrument_readings", reconcile_sql.UNKNOWN_INSTRUMENT_READINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", SQL_QUERIES, ids=[n for n, _ in SQL_QUERIES])
+def test_matches_reference_sql(spark, sf001, odd, name, sql):
+    for data_dir in (sf001, odd):
+        assert_same_as_sql(getattr(q, name)(spark, data_dir), duck(data_dir), sql)
