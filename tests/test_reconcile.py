@@ -152,6 +152,14 @@ SQL_QUERIES = [
     ("photo_urls", reconcile_sql.PHOTO_URLS_SQL),
     ("readings_without_id", reconcile_sql.READINGS_WITHOUT_ID_SQL),
     ("unknown_instrument_readings", reconcile_sql.UNKNOWN_INSTRUMENT_READINGS_SQL),
+    ("match_photos", reconcile_sql.MATCH_PHOTOS_SQL),
+    ("match_stored_photos", reconcile_sql.MATCH_STORED_PHOTOS_SQL),
+    ("pending_photos", reconcile_sql.PENDING_PHOTOS_SQL),
+    ("reconciled_readings", reconcile_sql.RECONCILED_READINGS_SQL),
+    ("image_source_counts", reconcile_sql.IMAGE_SOURCE_COUNTS_SQL),
+    ("append_photo_catalog", reconcile_sql.APPEND_PHOTO_CATALOG_SQL),
+    ("photo_match_latency", reconcile_sql.PHOTO_MATCH_LATENCY_SQL),
+    ("photo_overwrites", reconcile_sql.PHOTO_OVERWRITES_SQL),
 ]
 
 
