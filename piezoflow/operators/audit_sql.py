@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the audits."""
 
+from piezoflow.operators.snapshot_sql import cp1252_sql
+
 DELIVERY_OUTCOMES_SQL = """
 SELECT stream_id, batch_seq, count(*) AS attempts,
        bool_or(coalesce(http_status BETWEEN 200 AND 299, false)) AS delivered,
@@ -37,3 +39,11 @@ FROM photo_catalog GROUP BY file_name HAVING count(*) >= 2
 STORED_PHOTO_IDS_SQL = """
 SELECT photo_id, stored_at, octet_length(content) AS n_bytes FROM photo_store
 """
+
+INSTRUMENT_PHOTO_COUNTS_SQL = f"""
+SELECT c.instrument_code, count(*) AS photo_rows, count(DISTINCT c.file_name) AS distinct_files,
+       c.instrument_code IN (SELECT instrument_id FROM instruments) AS in_register,
+       (SELECT any_value({cp1252_sql('i.name')}) FROM instruments i
+         WHERE i.instrument_id = c.instrument_code) AS name
+FROM photo_catalog c GROUP BY c.instrument_code
+"""

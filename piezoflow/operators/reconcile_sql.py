@@ -182,3 +182,22 @@ w AS (SELECT m.photo_seq, m.reading_id,
 SELECT photo_seq, reading_id AS photo_id, previous_seq FROM w
 WHERE previous_seq IS NOT NULL OR reading_id IN (SELECT photo_id FROM photo_store)
 """
+
+STORE_PHOTOS_SQL = f"""
+WITH e AS ({EXPLODED_SQL}), m AS ({MATCH_PHOTOS_SQL}),
+w AS (SELECT m.reading_id AS photo_id,
+             arg_max(m.photo_seq, (e.flush_ts, e.batch_seq, e.cat_pos, e.pos)) AS written_seq
+      FROM m JOIN e USING (stream_id, batch_seq, cat_pos, pos) GROUP BY 1),
+ph AS (SELECT seq, from_base64(b64) AS content FROM ({PHOTO_CANDIDATES_SQL}) c WHERE b64 IS NOT NULL)
+SELECT w.photo_id, ph.content, w.written_seq FROM w JOIN ph ON ph.seq = w.written_seq
+UNION ALL
+SELECT photo_id, content, NULL FROM photo_store WHERE photo_id NOT IN (SELECT photo_id FROM w)
+"""
+
+EXPIRED_PENDING_PHOTOS_SQL = f"""
+WITH p AS ({PENDING_PHOTOS_SQL}), r AS (SELECT max(ts) AS ref FROM messages)
+SELECT stream_id, photo_id, photo_seq, photo_ts,
+       floor((epoch_us(ref) - epoch_us(photo_ts)) / 86400000000)::INTEGER AS age_days
+FROM p CROSS JOIN r
+WHERE epoch_us(ref) - epoch_us(photo_ts) > 7 * 86400000000
+"""

@@ -13,6 +13,7 @@ QUERIES = [
     (audit_queries.catalog_store_audit, audit_sql.CATALOG_STORE_AUDIT_SQL),
     (audit_queries.catalog_reuploads, audit_sql.CATALOG_REUPLOADS_SQL),
     (audit_queries.stored_photo_ids, audit_sql.STORED_PHOTO_IDS_SQL),
+    (audit_queries.instrument_photo_counts, audit_sql.INSTRUMENT_PHOTO_COUNTS_SQL),
     (history_queries.daily_snapshot_history, snapshot_sql.DAILY_SNAPSHOT_HISTORY_SQL),
     (history_queries.snapshot_changes, snapshot_sql.SNAPSHOT_CHANGES_SQL),
 ]

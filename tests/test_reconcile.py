@@ -160,6 +160,8 @@ SQL_QUERIES = [
     ("append_photo_catalog", reconcile_sql.APPEND_PHOTO_CATALOG_SQL),
     ("photo_match_latency", reconcile_sql.PHOTO_MATCH_LATENCY_SQL),
     ("photo_overwrites", reconcile_sql.PHOTO_OVERWRITES_SQL),
+    ("store_photos", reconcile_sql.STORE_PHOTOS_SQL),
+    ("expired_pending_photos", reconcile_sql.EXPIRED_PENDING_PHOTOS_SQL),
 ]
 
 
