@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,11 +42,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state between runs write below it, so the
-    folder must be visible to every executor (HDFS, object store, NFS).
+    folder must be visible to every executor (HDFS, object store, NFS). In local
+    mode, where there is one machine, a temporary folder serves if none is set.
     """
     root = checkpoint_root_or_none(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = checkpoint_root_or_none(spark)
     return root
 
 
@@ -65,12 +70,17 @@ def materialize(df, name: str):
 
     Used where several later stages share one intermediate result: the plan
     upstream runs once, lineage is cut, and a lost executor re-reads the shared
-    files instead of recomputing the whole history.
+    files instead of recomputing the whole history. The files go when the
+    application ends.
     """
     spark = df.sparkSession
-    if checkpoint_root_or_none(spark) is None:
-        # Without a shared folder the plan stays whole: correct, only slower.
-        return df
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    delete_on_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written once the application ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
