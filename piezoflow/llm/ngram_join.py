@@ -42,23 +42,25 @@ def extra_tokens(n: int) -> int:
     return max(1, int(EXTRA * n))
 
 
+def set_key(tokens: np.ndarray) -> int | None:
+    """The identity of a set of tokens; none for the empty set."""
+    digest = hashlib.blake2b(tokens.tobytes(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True) if len(tokens) else None
+
+
 def text_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: set size, the set's identity (null if empty) and its first tokens by hash."""
+    """Per document: its position in ``docs``, set size, key and first tokens by hash."""
     def run(batches):
         for batch in batches:
-            sizes, keys, firsts = [], [], []
-            for text in batch.column(1).to_pylist():
-                tokens = shingles(word_hashes(text), words)
-                n = len(tokens)
-                sizes.append(n)
-                digest = hashlib.blake2b(tokens.tobytes(), digest_size=8).digest()
-                keys.append(int.from_bytes(digest, "little", signed=True) if n else None)
-                firsts.append(tokens[:n - least_overlap(n, percent) + extra_tokens(n)] if n else tokens)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                                              token_lists(firsts)], names=["doc_id", "n", "key", "first"])
+            sets = [shingles(word_hashes(text), words) for text in batch.column(2).to_pylist()]
+            firsts = [x[:len(x) - least_overlap(len(x), percent) + extra_tokens(len(x))] for x in sets]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), pa.array(map(len, sets), pa.int64()), pa.array(map(set_key, sets), pa.int64()),
+                token_lists(firsts),
+            ], names=["row", "doc_id", "n", "key", "first"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(run, "doc_id long, n long, key long, first array<long>"))
+    return (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+            .mapInArrow(run, "row long, doc_id long, n long, key long, first array<long>"))
 
 
 def token_lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -75,19 +77,17 @@ def own_tokens(sets: DataFrame, tokens: str) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
-    """All tokens of the chosen keys, from the text of one document each."""
+    """All tokens of the chosen keys, from the text of one row each."""
     def run(batches):
         for batch in batches:
-            tokens = [shingles(word_hashes(text), words) for text in batch.column(1).to_pylist()]
-            digests = [int.from_bytes(hashlib.blake2b(x.tobytes(), digest_size=8).digest(), "little", signed=True) for x in tokens]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.int64()), token_lists(tokens)],
-                                             names=["key", "found", "tokens"])
+            sets = [shingles(word_hashes(text), words) for text in batch.column(1).to_pylist()]
+            if [set_key(x) for x in sets] != batch.column(0).to_pylist():
+                raise ValueError("the rows of docs changed their order between two reads; store them as a table first")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), token_lists(sets)],
+                                             names=["key", "n", "tokens"])
 
-    # A repeated doc_id may stand for other texts too; those have other keys.
-    return (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen.select("doc_id", "key"), "doc_id")
-            .select("key", "text").mapInArrow(run, "key long, found long, tokens array<long>")
-            .where(F.col("key") == F.col("found")).select("key", F.size("tokens").cast("long").alias("n"), "tokens")
-            .dropDuplicates(["key"]))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"))
+    return texts.join(chosen, "row").select("key", "text").mapInArrow(run, "key long, n long, tokens array<long>")
 
 
 def ordered_prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -98,9 +98,9 @@ def ordered_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """
     tokens = sets.select("key", "n", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    by_set = tokens.join(shared, "token").groupBy("key", "n").agg(
-        F.sort_array(F.collect_list(F.struct("df", "token"))).alias("one"),
-        F.sort_array(F.collect_list(F.struct("df", F.xxhash64("token").alias("tie"), "token"))).alias("two"))
+    by_set = (tokens.join(shared, "token").groupBy("key", "n").agg(F.collect_list(F.struct("df", "token")).alias("shared"))
+              .select("key", "n", F.sort_array("shared").alias("one"), F.sort_array(F.transform("shared", lambda x: F.struct(
+                  x["df"].alias("df"), F.xxhash64(x["token"]).alias("tie"), x["token"].alias("token")))).alias("two")))
     skipped = F.col("n") - F.size("one")
     length = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - skipped).cast("int")
     first = lambda order: F.transform(F.slice(order, F.lit(1), length), lambda x: x["token"])
@@ -162,17 +162,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     distinct ``words``-word shingles have a Jaccard similarity of at least
     ``percent``. Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     ``doc_id`` reachable by links. A text with fewer words is one shingle; a null
-    text or one without words has none and links with nothing, nor does a row with
-    a null ``doc_id`` make links. Repeated rows are all returned; an empty table
-    gives no rows.
+    text or one without words has none and links with nothing, and a row with
+    a null ``doc_id`` has its copies' component or null. Repeated rows are all returned; an
+    empty table gives no rows. ``docs`` must be a stored table: it is read twice and
+    its rows are told apart by position.
     """
     found = materialize(text_sets(docs, words, percent), "text-sets")
     classes = materialize(found.where(F.col("key").isNotNull()).groupBy("key")
-                          .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")), "classes")
+                          .agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.min("n").alias("n")), "classes")
     extra = F.greatest(F.lit(1), F.floor(F.col("n") * EXTRA))
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + extra
     own = F.coalesce("own", F.lit(0))
-    chosen = classes.join(own_tokens(found, "first"), "key", "left").where(first - own >= extra)
+    chosen = materialize(classes.join(own_tokens(found, "first"), "key", "left").where(first - own >= extra).select("key", "row"),
+                         "chosen")
     sets = materialize(full_sets(docs, chosen, words), "sets")
     sets = materialize(sets.join(own_tokens(sets, "tokens"), "key", "left")
                        .where(F.col("n") - own >= F.ceil(F.col("n") * percent / 100)).drop("own"), "sets")

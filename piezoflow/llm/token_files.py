@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import LongType
 
 from piezoflow.llm.tokens import default_tokenizer, text_encoder
 from piezoflow.llm.workers import ship_package
@@ -84,7 +85,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("n_tokens").cast("long").alias("n_tokens"), "ids"))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
