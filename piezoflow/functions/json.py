@@ -1,6 +1,6 @@
 """JSON helpers over Spark's VARIANT type.
 
-Payloads arrive as text. They are parsed once with ``try_parse_json`` (which
+Payloads arrive as text. They are parsed once with ``parse_text`` (which
 rejects malformed text and repeated keys) and then read with ``variant_get``.
 Where document order matters (categories of a batch, envelope fields) the text
 is parsed into ``map<string, variant>``, which keeps keys in document order.
@@ -11,11 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Photos arrive as one base64 string; the parser's own limit is 20 million characters.
+PARSE_OPTIONS = {"maxStringLen": str(2**31 - 1)}
+
+
+def parse_text(text: Column) -> Column:
+    """The first JSON value of a text as a VARIANT, null for malformed text."""
+    return F.from_json(text, "variant", PARSE_OPTIONS)
+
 
 def parse_single_value(text: Column) -> Column:
     """Parse text holding exactly one JSON value into a VARIANT, else null.
 
-    ``try_parse_json`` stops after the first complete value and ignores what
+    The parser stops after the first complete value and ignores what
     follows, so the text is also checked inside two wrappers. In ``[...]`` it
     must be a one-element array: text after the value fails unless it starts
     with ']' (which would close the array early) or ',' (which adds elements).
@@ -24,8 +32,8 @@ def parse_single_value(text: Column) -> Column:
     rejected by the parser itself.
     """
     elems = F.try_variant_get(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+        parse_text(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    in_object = parse_text(F.concat(F.lit('{"v":'), text, F.lit("}")))
     return F.when((F.size(elems) == 1) & in_object.isNotNull(), F.element_at(elems, 1))
 
 

@@ -11,7 +11,7 @@ PHOTO_PATH = "/ver-fotos/"
 FILE_SUFFIX = ".jpg"
 
 # Standard or URL-safe base64 letters, optionally followed by '=' padding.
-BASE64_PATTERN = r"^[A-Za-z0-9+/_-]*={0,2}$"
+BASE64_PATTERN = r"^[A-Za-z0-9+/_-]*={0,2}\z"
 
 
 def decode_base64(text: Column) -> Column:

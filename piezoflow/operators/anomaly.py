@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 SENTINEL_READING = -9999.0
 SENTINEL_DATE = "1899-12-30"
 MAD_SCALE = 1.4826
+# For histories in which over half the readings are equal: scales the mean deviation.
+MEAN_SCALE = 1.2533
 
 
 def reading_anomaly_flags(inspections: DataFrame, k: float = 5.0, accuracy: int = 10000,
@@ -28,9 +30,10 @@ def reading_anomaly_flags(inspections: DataFrame, k: float = 5.0, accuracy: int
         F.percentile_approx("reading", 0.5, accuracy).alias("median"))
     dev = (base.join(med, on="instrument_id")
            .groupBy("instrument_id", "median")
-           .agg(F.percentile_approx(F.abs(F.col("reading") - F.col("median")), 0.5, accuracy)
-                .alias("mad")))
-    stats = dev.select("instrument_id", "median", (F.col("mad") * MAD_SCALE).alias("scale"))
+           .agg(F.percentile_approx(F.abs(F.col("reading") - F.col("median")), 0.5, accuracy).alias("mad"),
+                F.avg(F.abs(F.col("reading") - F.col("median"))).alias("mean_dev")))
+    scale = F.when(F.col("mad") > 0, F.col("mad") * MAD_SCALE).otherwise(F.col("mean_dev") * MEAN_SCALE)
+    stats = dev.select("instrument_id", "median", scale.alias("scale"))
     now = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     rows = inspections.join(stats, on="instrument_id", how="left")
     score = F.when(F.col("scale") > 0,

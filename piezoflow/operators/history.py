@@ -29,7 +29,7 @@ def _cutoff_utc(day: dt.date, tz: str, hour: int):
     """The cutoff instant of ``day`` as a UTC literal, so the filter on it is
     pushed into the Parquet scan."""
     local = dt.datetime.combine(day, dt.time(hour), tzinfo=zoneinfo.ZoneInfo(tz))
-    return F.lit(local.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    return F.lit(local.astimezone(dt.timezone.utc)).cast("timestamp")
 
 
 def visible_day(ts, tz: str = PUBLICATION_TZ, hour: int = CUTOFF_HOUR):

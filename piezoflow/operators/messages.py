@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from piezoflow.functions.json import is_falsy, parse_single_value, text_value_type
+from piezoflow.functions.json import PARSE_OPTIONS, is_falsy, parse_single_value, parse_text, text_value_type
 from piezoflow.functions.photos import decode_base64
 from piezoflow.operators.scan import DEFAULT_CHUNK_SECONDS, time_chunk
 
@@ -140,7 +140,7 @@ def message_bursts(sessionized: DataFrame, gap_seconds: int = GAP_SECONDS) -> Da
 
 def _campo_categories(payload: Column) -> Column:
     """Categories of a batch's 'Campo' object, in document order."""
-    return F.from_json(payload, "struct<Campo: map<string, variant>>")["Campo"]
+    return F.from_json(payload, "struct<Campo: map<string, variant>>", PARSE_OPTIONS)["Campo"]
 
 
 def _is_object(v: Column) -> Column:
@@ -162,14 +162,15 @@ def valid_campo(value: Column, categories: Column) -> Column:
             & F.forall(F.map_values(categories), category_ok))
 
 
-def deciding_batches(sessionized: DataFrame) -> DataFrame:
+def deciding_batches(sessionized: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per burst with readings, the readings message with the greatest seq and
-    its outcome: 'batch', 'cancelled' (falsy payload) or 'invalid'."""
+    its outcome: 'batch', 'cancelled' (falsy payload) or 'invalid'. Only the
+    deciding messages fetch their payload from ``payloads`` (seq, payload)."""
     readings = sessionized.where(F.col("kind") == "readings")
     picked = readings.groupBy("stream_id", "burst_first_seq").agg(
-        F.max_by(F.struct("seq", "ts", "topic", "payload"), F.col("seq")).alias("d"))
-    d = picked.select("stream_id", "burst_first_seq", "d.*")
-    value = F.try_parse_json(F.col("payload"))
+        F.max_by(F.struct("seq", "ts", "topic"), F.col("seq")).alias("d"))
+    d = picked.select("stream_id", "burst_first_seq", "d.*").join(payloads, on="seq")
+    value = parse_text(F.col("payload"))
     d = d.withColumn("_value", value).withColumn("_vtype", text_value_type(F.col("payload")))
     d = d.withColumn("categories", _campo_categories(F.col("payload")))
     outcome = (F.when(is_falsy(F.col("_value"), F.col("_vtype")), "cancelled")
@@ -195,16 +196,16 @@ def burst_batches(deciders: DataFrame, bursts: DataFrame) -> DataFrame:
                     "payload"))
 
 
-def decode_photos(sessionized: DataFrame) -> DataFrame:
+def decode_photos(sessionized: DataFrame, payloads: DataFrame) -> DataFrame:
     """Accepted photo messages with their decoded bytes (``content`` null when
     the payload holds no valid base64 image in 'fotoBase64')."""
-    photos = sessionized.where(F.col("kind") == "photo")
-    value = F.try_parse_json(F.col("payload"))
+    photos = sessionized.where(F.col("kind") == "photo").join(payloads, on="seq")
+    value = parse_text(F.col("payload"))
     field = F.try_variant_get(value, "$.fotoBase64", "variant")
     text = F.when(F.schema_of_variant(field) == "STRING",
                   F.try_variant_get(field, "$", "string"))
     content = F.when(F.col("value_type") == "object", decode_base64(text))
-    return photos.withColumn("content", content)
+    return photos.withColumn("content", content).drop("payload")
 
 
 def valid_photos(decoded: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from piezoflow.functions.json import id_text, instrument_code, json_value
+from piezoflow.functions.json import PARSE_OPTIONS, id_text, instrument_code, json_value
 from piezoflow.functions.photos import PHOTO_BASE_URL, photo_file_name, photo_url
 from piezoflow.operators.scan import DEFAULT_CHUNK_SECONDS, running_last, time_chunk
 
@@ -45,7 +45,7 @@ def explode_readings(batches: DataFrame) -> DataFrame:
     """
     cats = batches.select(
         "stream_id", "batch_seq", "burst_first_seq", "burst_first_ts", "flush_ts",
-        F.posexplode(F.from_json("payload", "struct<Campo: map<string, variant>>")["Campo"])
+        F.posexplode(F.from_json("payload", "struct<Campo: map<string, variant>>", PARSE_OPTIONS)["Campo"])
         .alias("cat_pos", "category", "_list"))
     rows = cats.select(
         "stream_id", "batch_seq", "burst_first_seq", "burst_first_ts", "flush_ts", "cat_pos", "category",
@@ -202,7 +202,7 @@ def nest_readings(patched: DataFrame, batches: DataFrame) -> DataFrame:
                                              lambda s: s["reading_json"]), ",").alias("_body")))
     cats = batches.select(
         "stream_id", "batch_seq",
-        F.posexplode(F.from_json("payload", "struct<Campo: map<string, variant>>")["Campo"])
+        F.posexplode(F.from_json("payload", "struct<Campo: map<string, variant>>", PARSE_OPTIONS)["Campo"])
         .alias("cat_pos", "category", "_list"))
     cats = cats.withColumn("cat_pos", F.col("cat_pos").cast("int"))
     joined = cats.join(per_cat, on=["stream_id", "batch_seq", "cat_pos"], how="left")
@@ -220,7 +220,7 @@ def reconciled_batches(nested: DataFrame, batches: DataFrame, resolved: DataFram
         "_c", lambda s: F.struct(s["category"], F.parse_json(s["readings_json"])))).alias("_campo"))
     counts = (resolved.groupBy("stream_id", "batch_seq")
               .agg(F.count("*").alias("_n"), F.count(F.when(F.col("source") == "new", 1)).alias("_new")))
-    env = F.from_json("payload", "map<string, variant>")
+    env = F.from_json("payload", "map<string, variant>", PARSE_OPTIONS)
     out = (batches.select("stream_id", "batch_seq", "flush_ts", "payload")
            .join(campo, on=["stream_id", "batch_seq"], how="left")
            .join(counts, on=["stream_id", "batch_seq"], how="left"))

@@ -1,7 +1,9 @@
 """The message stages of the reconciliation, wired once per query.
 
-Stages are built lazily. The sessionized log, which every later stage reads,
-is written once below the checkpoint root so the upstream plan runs once.
+Stages are built lazily. The log is scanned and parsed once into a narrow table
+without payloads, which is all that bursts and counts need; stages that read
+payloads fetch them by ``seq``. It and the sessionized messages are written once
+below the checkpoint root so the upstream plan runs once.
 """
 
 from __future__ import annotations
@@ -44,7 +46,12 @@ class MessageFlow:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return msg.parse_messages(self.routed)
+        """Routed messages with their value type and reject reason, no payloads."""
+        return self._cut(msg.parse_messages(self.routed).drop("payload"), "parsed")
+
+    @cached_property
+    def payloads(self) -> DataFrame:
+        return self.messages.select("seq", "payload")
 
     @cached_property
     def sessionized(self) -> DataFrame:
@@ -75,11 +82,12 @@ class MessageFlow:
         """Accepted messages of bursts still open, in the log's own columns."""
         keys = self.closed_bursts.select("stream_id", F.col("first_seq").alias("burst_first_seq"))
         return (self.sessionized.join(keys, on=["stream_id", "burst_first_seq"], how="left_anti")
-                .select("seq", "stream_id", "ts", "ingested_at", "topic", "payload"))
+                .select("seq", "stream_id", "ts", "ingested_at", "topic")
+                .join(self.payloads, on="seq").select(*self.messages.columns))
 
     @cached_property
     def deciders(self) -> DataFrame:
-        return msg.deciding_batches(self.closed_messages)
+        return msg.deciding_batches(self.closed_messages, self.payloads)
 
     @cached_property
     def batches(self) -> DataFrame:
@@ -87,7 +95,7 @@ class MessageFlow:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return msg.decode_photos(self.closed_messages)
+        return msg.decode_photos(self.closed_messages, self.payloads)
 
     @cached_property
     def photos(self) -> DataFrame:

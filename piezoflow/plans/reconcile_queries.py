@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from piezoflow.operators import reconcile as rc
 from piezoflow.operators import reconcile_reports as rep
 from piezoflow.plans import reconcile_flow as flow
+from piezoflow.session import new_work_dir
+from piezoflow.sinks.versioned import write_and_read
 from piezoflow.sources.tables import (read_instruments, read_messages, read_photo_store,
                                       scan_photo_ids)
 
@@ -33,8 +35,9 @@ def match_stored_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploads still unclaimed at the end of the log."""
-    return _flow(spark, data_dir).pending
+    """Uploads still unclaimed at the end of the log, written as the next run's state."""
+    rows = _flow(spark, data_dir).pending
+    return write_and_read(rows, new_work_dir(spark, "pending"), "pending")
 
 
 def photo_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +71,15 @@ def reconciled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_photo_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue rows appended for the consumed uploads."""
-    return flow.catalog_rows(_flow(spark, data_dir))
+    """Catalogue rows of the consumed uploads, appended to a catalogue table."""
+    rows = flow.catalog_rows(_flow(spark, data_dir))
+    return write_and_read(rows, new_work_dir(spark, "catalog"), "catalog")
 
 
 def store_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The photo store after reconciliation."""
-    return flow.final_store(_flow(spark, data_dir), read_photo_store(spark, data_dir))
+    """The photo store after reconciliation, written as a table."""
+    rows = flow.final_store(_flow(spark, data_dir), read_photo_store(spark, data_dir))
+    return write_and_read(rows, new_work_dir(spark, "photo_store"), "photo_store")
 
 
 def photo_match_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +118,7 @@ def approx_distinct_reading_ids(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def carry_over_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending-photo state burst by burst."""
-    return rep.carry_over_photos(_flow(spark, data_dir))
+    """The pending-photo state burst by burst, written as a table."""
+    rows = rep.carry_over_photos(_flow(spark, data_dir))
+    return write_and_read(rows, new_work_dir(spark, "carry_over"), "carry_over")
 

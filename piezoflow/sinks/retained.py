@@ -31,7 +31,7 @@ def publish_retained(spark: SparkSession, snapshot: DataFrame, root: str,
     if attempt is not None:
         before = versioned.latest_table(spark, root, "retained", RETAINED_SCHEMA, before=run_id)
         fresh = snapshot.select("topic", "payload",
-                                F.lit(run_at).cast("timestamp").alias("published_at"))
+                                F.lit(run_at.replace(tzinfo=dt.timezone.utc)).cast("timestamp").alias("published_at"))
         kept = before.join(fresh.select("topic"), on="topic", how="left_anti")
         attempt.write(kept.unionByName(fresh), "retained")
         attempt.commit()

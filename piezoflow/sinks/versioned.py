@@ -94,3 +94,13 @@ def all_appended(spark: SparkSession, root: str, table: str, schema: StructType,
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def write_and_read(df: DataFrame, root: str, table: str) -> DataFrame:
+    """Commit ``df`` as the next run's ``table`` below ``root`` and read it back."""
+    spark = df.sparkSession
+    runs = committed_runs(spark, root)
+    attempt = Attempt(spark, root, runs[-1] + 1 if runs else 1)
+    attempt.write(df, table)
+    attempt.commit()
+    return latest_table(spark, root, table, df.schema)

@@ -78,7 +78,7 @@ def deliver_batches(spark: SparkSession, batches: DataFrame, make_sender: Callab
             _send_partition(make_sender), _OUT)
         attempts = sent.select(
             F.xxhash64("stream_id", "batch_seq", F.lit(attempted_at.isoformat())).alias("attempt_id"),
-            "stream_id", "batch_seq", F.lit(attempted_at).cast("timestamp").alias("attempted_at"),
+            "stream_id", "batch_seq", F.lit(attempted_at.replace(tzinfo=dt.timezone.utc)).cast("timestamp").alias("attempted_at"),
             "http_status", "error")
         attempt.write(attempts, "attempts")
         attempt.commit()
