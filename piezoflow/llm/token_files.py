@@ -10,7 +10,6 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -85,10 +84,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("n_tokens").cast("long").alias("n_tokens"), "ids"))
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
+    raw = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
+    ends = 4 * np.cumsum(ids.value_lengths().to_numpy())
+    return pa.array([zlib.crc32(raw[start:end]) for start, end in zip([0, *ends[:-1]], ends)], pa.int64())
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from itertools import chain
 
 import numpy as np
 
-# Pieces a worker remembers, about 150 MB; beyond it the memory starts anew.
-KNOWN_PIECES = 600_000
+# Pieces a worker remembers, about 300 MB; beyond it the memory starts anew.
+KNOWN_PIECES = 1_400_000
 
 _PIECE = re.compile(r" ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]")
 _OTHER_BLANK = re.compile(r"[^\S \n]")
