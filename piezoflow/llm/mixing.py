@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from piezoflow.llm.places import place, stored
 from piezoflow.llm.rules import split_words
 from piezoflow.session import materialize
 
@@ -96,20 +97,25 @@ def running_total(rows: DataFrame, value: Column, order: list[Column], reverse:
             .drop("value", "inside", "start", "of_part", *[f"of_{k}" for k in keys]))
 
 
+def content_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def mix_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, prior: str | None = None) -> DataFrame:
     """How many copies of each document the mix takes.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; ``prior`` may name a column
-    of positive prior rates (null: 1), else all are 1. Returns ``row`` (the row's position in
-    ``docs``), ``doc_id``, ``size`` in words, ``source_size``, ``target``, ``copies``
-    and ``taken`` words. A null text has size 0; null is a source of its own;
+    of positive prior rates (null: 1), else all are 1. Returns ``row`` and ``tie`` (hashes
+    of the row's place and content), ``doc_id``, ``size`` in words, ``source_size``,
+    ``target``, ``copies`` and ``taken`` words. A null text has size 0; null is a source of its own;
     repeated rows are mixed separately; an empty table gives no rows. The same
     rows always get the same copies.
     """
     prior_rate = F.coalesce(F.col(prior).cast("double"), F.lit(1.0)) if prior else F.lit(1.0)
-    sized = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", prior_rate.alias("prior"),
+    docs = stored(docs)
+    sized = docs.select(place(docs).alias("row"), "doc_id", "source", prior_rate.alias("prior"),
                         F.coalesce(F.size(split_words(F.col("text"))), F.lit(0)).cast("long").alias("size"),
-                        F.xxhash64("doc_id", "text").alias("tie"))
+                        content_hash().alias("tie"))
     # Longest first within a source, so that rounding errors are those of ever shorter texts.
     sized = sized.withColumn("longest", -F.col("size"))
     order = ["source", "longest", "tie", "row"]
@@ -131,19 +137,17 @@ def mix_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
                             reverse=True, group="source")
     change = F.when(F.col("usable") & (F.col("before") + F.col("size") <= F.abs("gap")), F.signum("gap").cast("long")).otherwise(0)
     return (closing.withColumn("copies", F.col("copies") + change)
-            .select("row", "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+            .select("row", "tie", "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with every row as often as the mix takes it, columns unchanged.
-
-    ``docs`` must be a stored table: its rows are told apart by their position.
-    """
-    copies = mix_copies(docs).where(F.col("copies") > 0).select("row", "copies")
-    return (docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).join(copies, "row")
+    """``docs`` with every row as often as the mix takes it, columns unchanged."""
+    docs = stored(docs)
+    copies = mix_copies(docs).where(F.col("copies") > 0).select("row", "tie", "copies")
+    return (docs.select(F.struct("*").alias("doc"), place(docs).alias("row"), content_hash().alias("tie")).join(copies, ["row", "tie"])
             .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes of every document."""
-    return mix_copies(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("row")
+    return mix_copies(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("row", "tie")

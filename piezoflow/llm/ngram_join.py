@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from piezoflow.llm.components import connected_components
+from piezoflow.llm.places import place, stored
 from piezoflow.llm.words import shingles, word_hashes
 from piezoflow.llm.workers import ship_package
 from piezoflow.session import materialize
@@ -49,7 +50,7 @@ def set_key(tokens: np.ndarray) -> int | None:
 
 
 def text_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: its position in ``docs``, set size, key and first tokens by hash."""
+    """Per document: its place in ``docs``, set size, key and first tokens by hash."""
     def run(batches):
         for batch in batches:
             sets = [shingles(word_hashes(text), words) for text in batch.column(2).to_pylist()]
@@ -59,7 +60,7 @@ def text_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 token_lists(firsts),
             ], names=["row", "doc_id", "n", "key", "first"])
 
-    return (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    return (docs.select(place(docs).alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
             .mapInArrow(run, "row long, doc_id long, n long, key long, first array<long>"))
 
 
@@ -81,12 +82,11 @@ def full_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             sets = [shingles(word_hashes(text), words) for text in batch.column(1).to_pylist()]
-            if [set_key(x) for x in sets] != batch.column(0).to_pylist():
-                raise ValueError("the rows of docs changed their order between two reads; store them as a table first")
+            right = pa.array([set_key(x) == key for x, key in zip(sets, batch.column(0).to_pylist())], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), token_lists(sets)],
-                                             names=["key", "n", "tokens"])
+                                             names=["key", "n", "tokens"]).filter(right)
 
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select(place(docs).alias("row"), F.col("text").cast("binary").alias("text"))
     return texts.join(chosen, "row").select("key", "text").mapInArrow(run, "key long, n long, tokens array<long>")
 
 
@@ -164,9 +164,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``doc_id`` reachable by links. A text with fewer words is one shingle; a null
     text or one without words has none and links with nothing, and a row with
     a null ``doc_id`` has its copies' component or null. Repeated rows are all returned; an
-    empty table gives no rows. ``docs`` must be a stored table: it is read twice and
-    its rows are told apart by position.
+    empty table gives no rows. ``docs`` is read twice, and stored first if it is not
+    read from files.
     """
+    docs = stored(docs)
     found = materialize(text_sets(docs, words, percent), "text-sets")
     classes = materialize(found.where(F.col("key").isNotNull()).groupBy("key")
                           .agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.min("n").alias("n")), "classes")

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType
 
 from piezoflow.llm.tokens import default_tokenizer, text_encoder
 from piezoflow.llm.workers import ship_package
-from piezoflow.session import new_work_dir
+from piezoflow.session import delete_on_exit, new_work_dir
 
 END_OF_TEXT = 0
 ENCODED_AT_ONCE = 500  # texts; bounds a worker's memory
@@ -97,5 +97,6 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     path = new_work_dir(spark, "token-files")
     write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
+    delete_on_exit(spark, path)
     return (read_token_files(spark, path)
             .select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32")))

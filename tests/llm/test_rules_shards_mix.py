@@ -80,3 +80,20 @@ def test_prior_rates_are_tilted_until_the_target_is_met(spark):
 def test_mix_of_odd_rows(spark):
     assert mixing.mix_copies(documents(spark, ODD)).count() == len(ODD)
     assert mixing.mix_copies(documents(spark, [])).count() == 0
+
+
+def test_mix_is_whole_when_scans_are_divided_anew(spark, tmp_path):
+    rows = [(i // 2, "w " * (i % 50), ("a", "b", None)[i % 3]) for i in range(600)]
+    documents(spark, rows).repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    limit = "spark.sql.files.maxPartitionBytes"
+    before, seen = spark.conf.get(limit), []
+    try:
+        for size in ("128m", "1k"):
+            spark.conf.set(limit, size)
+            seen.append({(r["row"], r["doc_id"], r["copies"]) for r in mixing.mix_copies(docs).collect()})
+    finally:
+        spark.conf.set(limit, before)
+    assert seen[0] == seen[1] and len(seen[0]) == len(rows)
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and mixed.count() == sum(copies for _, _, copies in seen[0])
