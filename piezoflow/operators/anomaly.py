@@ -16,6 +16,8 @@ SENTINEL_DATE = "1899-12-30"
 MAD_SCALE = 1.4826
 # For histories in which over half the readings are equal: scales the mean deviation.
 MEAN_SCALE = 1.2533
+# Parts into which an instrument's history is dealt while its deviations are taken.
+PARTS = 32
 
 
 def reading_anomaly_flags(inspections: DataFrame, k: float = 5.0, accuracy: int = 10000,
@@ -28,7 +30,10 @@ def reading_anomaly_flags(inspections: DataFrame, k: float = 5.0, accuracy: int
     base = inspections.where(usable)
     med = base.groupBy("instrument_id").agg(
         F.percentile_approx("reading", 0.5, accuracy).alias("median"))
-    dev = (base.join(med, on="instrument_id")
+    # Grouping by instrument right after a join on it would keep a long history in one task.
+    part = F.pmod(F.xxhash64("inspected_at", "reading"), F.lit(PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    dev = (base.withColumn("part", part).join(med.withColumn("part", parts), on=["instrument_id", "part"])
            .groupBy("instrument_id", "median")
            .agg(F.percentile_approx(F.abs(F.col("reading") - F.col("median")), 0.5, accuracy).alias("mad"),
                 F.avg(F.abs(F.col("reading") - F.col("median"))).alias("mean_dev")))

@@ -59,13 +59,12 @@ def value_intervals(inspections: DataFrame, first_day: dt.date, last_day: dt.dat
         F.col("best.inspected_at").alias("inspected_at"), F.col("best.reading").alias("reading"))
 
 
-def daily_snapshot_history(instruments: DataFrame, inspections: DataFrame,
-                           first_day: dt.date, last_day: dt.date,
-                           status: str = DEFAULT_STATUS, company: int | None = DEFAULT_COMPANY,
-                           default_type: str = DEFAULT_TYPE, tz: str = PUBLICATION_TZ,
-                           hour: int = CUTOFF_HOUR) -> DataFrame:
-    """One row per (day, active instrument) with the latest inspection visible
-    at that day's cutoff (null when none). The register is not versioned."""
+def value_spans(instruments: DataFrame, inspections: DataFrame, first_day: dt.date, last_day: dt.date,
+                status: str = DEFAULT_STATUS, company: int | None = DEFAULT_COMPANY,
+                default_type: str = DEFAULT_TYPE, tz: str = PUBLICATION_TZ, hour: int = CUTOFF_HOUR) -> DataFrame:
+    """Per active instrument, spans of days that together cover the range, each
+    with the latest inspection visible at its days' cutoffs (null when none).
+    The register is not versioned."""
     active = active_instruments(instruments, status, company).select(
         "instrument_id", group_type(clean_text(F.col("type")), default_type).alias("group_type"))
     intervals = value_intervals(inspections, first_day, last_day, tz, hour)
@@ -79,27 +78,26 @@ def daily_snapshot_history(instruments: DataFrame, inspections: DataFrame,
                        F.coalesce(F.date_sub("_first_from", 1), F.lit(last_day)).alias("to_day"),
                        F.lit(None).cast("timestamp").alias("inspected_at"),
                        F.lit(None).cast("double").alias("reading")))
-    spans = joined.where(F.col("from_day").isNotNull()).unionByName(lead_in)
-    days = spans.select("instrument_id", "group_type", "inspected_at", "reading",
-                        F.explode(F.sequence("from_day", "to_day")).alias("snapshot_day"))
-    return days.select("snapshot_day", "instrument_id", "group_type", "inspected_at", "reading")
+    return joined.where(F.col("from_day").isNotNull()).unionByName(lead_in)
 
 
-def snapshot_changes(history: DataFrame) -> DataFrame:
+def daily_snapshot_history(spans: DataFrame) -> DataFrame:
+    """One row per day and active instrument, from ``value_spans``."""
+    return spans.select(F.explode(F.sequence("from_day", "to_day")).alias("snapshot_day"),
+                        "instrument_id", "group_type", "inspected_at", "reading")
+
+
+def snapshot_changes(spans: DataFrame) -> DataFrame:
     """Days after the first on which an instrument's latest inspection date or
-    value differs from the previous day's (null equals null).
+    value differs from the previous day's (null equals null), from ``value_spans``.
 
-    The window per instrument holds one row per day of the requested range.
+    Values only change where a span starts, so days are never expanded.
     """
-    w = Window.partitionBy("instrument_id").orderBy("snapshot_day")
-    prev_at = F.lag("inspected_at").over(w)
-    prev_r = F.lag("reading").over(w)
-    prev_day = F.lag("snapshot_day").over(w)
-    h = history.select("snapshot_day", "instrument_id", "inspected_at", "reading",
-                       prev_day.alias("_prev_day"), prev_at.alias("prev_inspected_at"),
-                       prev_r.alias("prev_reading"))
-    changed = (~F.col("inspected_at").eqNullSafe(F.col("prev_inspected_at"))
-               | ~F.col("reading").eqNullSafe(F.col("prev_reading")))
-    return (h.where(F.col("_prev_day").isNotNull() & changed)
-            .select("snapshot_day", "instrument_id", "prev_inspected_at", "prev_reading",
-                    "inspected_at", "reading"))
+    w = Window.partitionBy("instrument_id").orderBy("from_day")
+    before = F.lag(F.struct("inspected_at", "reading")).over(w)
+    changed = (~F.col("inspected_at").eqNullSafe(F.col("before.inspected_at"))
+               | ~F.col("reading").eqNullSafe(F.col("before.reading")))
+    return (spans.withColumn("before", before).where(F.col("before").isNotNull() & changed)
+            .select(F.col("from_day").alias("snapshot_day"), "instrument_id",
+                    F.col("before.inspected_at").alias("prev_inspected_at"),
+                    F.col("before.reading").alias("prev_reading"), "inspected_at", "reading"))

@@ -11,6 +11,8 @@ from piezoflow.sinks import versioned
 from piezoflow.sources.schemas import INSPECTIONS, INSTRUMENTS
 
 INSPECTION_TABLE_SCHEMA = T.StructType(INSPECTIONS.fields + [T.StructField("copies", T.LongType())])
+INSPECTION_KEY = INSPECTIONS.fieldNames()
+INSPECTION_LOG_SCHEMA = T.StructType(INSPECTION_TABLE_SCHEMA.fields + [T.StructField("run_id", T.LongType())])
 QUARANTINE_SCHEMA = T.StructType(INSTRUMENTS.fields + [T.StructField("reason", T.StringType())])
 
 
@@ -32,23 +34,27 @@ def load_instruments(spark: SparkSession, extract: DataFrame, root: str, run_id:
     return versioned.latest_table(spark, root, "register", INSTRUMENTS)
 
 
+def inspection_table(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The loaded inspections: of each key, the row of the latest run that wrote it."""
+    log = versioned.all_appended(spark, root, "inspections", INSPECTION_LOG_SCHEMA, before=before)
+    return log.groupBy(*INSPECTION_KEY).agg(F.max(F.struct("run_id", "copies"))["copies"].alias("copies"))
+
+
 def load_inspections(spark: SparkSession, extract: DataFrame, root: str, run_id: int) -> DataFrame:
     """Merge an inspection extract into the inspection table without duplicates.
 
     Each distinct (instrument_id, inspected_at, reading) is one row with the
     number of copies the extract held (nulls compare equal). Rows of the
-    extract replace rows with the same key; other rows stay. Loading the same
-    extract again, in any order, leaves the same table; a stopped load is
-    simply repeated under the same run id.
+    extract replace rows with the same key; other rows stay. Only rows that are new
+    or changed are written, so loading the same extract again, in any order, adds
+    nothing; a stopped load is simply repeated under the same run id.
     """
     attempt = versioned.begin(spark, root, run_id)
     if attempt is not None:
-        key = ["instrument_id", "inspected_at", "reading"]
-        fresh = extract.select(*key).groupBy(*key).agg(F.count("*").alias("copies"))
-        before = versioned.latest_table(spark, root, "inspections", INSPECTION_TABLE_SCHEMA,
-                                        before=run_id)
-        cond = [before[c].eqNullSafe(fresh[c]) for c in key]
-        kept = before.join(fresh, on=cond, how="left_anti")
-        attempt.write(kept.unionByName(fresh), "inspections")
+        fresh = extract.groupBy(*INSPECTION_KEY).agg(F.count("*").alias("copies"))
+        loaded = inspection_table(spark, root, before=run_id)
+        same = [loaded[c].eqNullSafe(fresh[c]) for c in INSPECTION_TABLE_SCHEMA.fieldNames()]
+        attempt.write(fresh.join(loaded, on=same, how="left_anti").withColumn("run_id", F.lit(run_id).cast("long")),
+                      "inspections")
         attempt.commit()
-    return versioned.latest_table(spark, root, "inspections", INSPECTION_TABLE_SCHEMA, before=run_id + 1)
+    return inspection_table(spark, root, before=run_id + 1)

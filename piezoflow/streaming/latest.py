@@ -2,8 +2,10 @@
 
 A streaming aggregate keeps, per instrument, the greatest (inspected_at,
 reading) pair in the state store; in update mode each micro-batch hands over
-only the instruments it changed, which are upserted into the state table.
-Back-entered older rows and repeats cannot change a maximum.
+only the instruments it changed, which are appended to the state table. Its
+readers take each instrument's greatest pair; every hundredth micro-batch writes
+the whole state, so they read no further back than that. Back-entered older rows
+and repeats cannot change a maximum.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from piezoflow.sinks import versioned
 from piezoflow.sources.schemas import INSPECTIONS
 
+WHOLE_STATE_EVERY = 100  # micro-batches
+
 
 def changed_latest(inspections: DataFrame) -> DataFrame:
     best = F.max(F.struct("inspected_at", "reading")).alias("best")
@@ -28,10 +32,9 @@ def upsert_latest(spark: SparkSession, changed: DataFrame, root: str, batch_id:
     attempt = versioned.begin(spark, root, batch_id)
     if attempt is None:
         return
-    before = versioned.latest_table(spark, root, "latest", INSPECTIONS, before=batch_id)
-    state = before.join(changed.select("instrument_id"), on="instrument_id", how="left_anti") \
-        .unionByName(changed)
-    attempt.write(state, "latest")
+    if batch_id % WHOLE_STATE_EVERY == 0:
+        changed = changed_latest(latest_state(spark, root, before=batch_id).unionByName(changed))
+    attempt.write(changed, "latest")
     attempt.commit()
 
 
@@ -48,5 +51,8 @@ def start_latest_reading_stream(spark: SparkSession, source_dir: str, root: str,
     return writer.start()
 
 
-def latest_state(spark: SparkSession, root: str) -> DataFrame:
-    return versioned.latest_table(spark, root, "latest", INSPECTIONS)
+def latest_state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The latest reading of every instrument, as of the micro-batches before ``before`` if given."""
+    runs = [r for r in versioned.committed_runs(spark, root) if before is None or r < before]
+    whole = max((r for r in runs if r % WHOLE_STATE_EVERY == 0), default=0)
+    return changed_latest(versioned.all_appended(spark, root, "latest", INSPECTIONS, before=before, since=whole))
