@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from piezoflow.llm.components import connected_components
-from piezoflow.llm.places import place, stored
+from piezoflow.llm.places import likely_rows, place, stored
 from piezoflow.llm.words import shingles, word_hashes
 from piezoflow.llm.workers import ship_package
 from piezoflow.session import materialize
@@ -87,7 +87,7 @@ def full_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
                                              names=["key", "n", "tokens"]).filter(right)
 
     texts = docs.select(place(docs).alias("row"), F.col("text").cast("binary").alias("text"))
-    return texts.join(chosen, "row").select("key", "text").mapInArrow(run, "key long, n long, tokens array<long>")
+    return likely_rows(texts, chosen, "row").join(chosen, "row").select("key", "text").mapInArrow(run, "key long, n long, tokens array<long>")
 
 
 def ordered_prefixes(sets: DataFrame, percent: int) -> DataFrame:
