@@ -70,11 +70,10 @@ class LanguageModel:
         return losses.argmin(1), 1 / odds.sum(1), lead
 
 
-def fit(texts: list[bytes], languages: list[str]) -> LanguageModel:
-    """Fit the bit classifiers; every fourth text only measures reliability."""
+def fit(x: np.ndarray, languages: list[str]) -> LanguageModel:
+    """Fit the bit classifiers to rows of features; every fourth only measures reliability."""
     known = sorted(set(languages))
     code = codewords(len(known))
-    x = trigram_features(texts)
     y = code[[known.index(lang) for lang in languages]].astype(np.float32)
     held = np.arange(len(x)) % 4 == 3
     a, b = x[~held], y[~held]
@@ -88,20 +87,27 @@ def learn_languages(labelled: DataFrame, max_rows: int = 1600) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a sample of at most ``max_rows`` rows.
 
     Every language gets an equal share. Rows without a language or a text teach
-    nothing; without any labelled row the model knows no language.
+    nothing; without any labelled row the model knows no language. The driver gets
+    the sample's features, which have one size whatever the length of the texts.
     """
+    @F.pandas_udf("binary")
+    def packed_features(texts: pd.Series) -> pd.Series:
+        return pd.Series([trigram_features([text]).tobytes() for text in texts], dtype=object)
+
     rows = (labelled.select("lang", F.col("text").cast("binary").alias("text"),
                             (F.xxhash64("text", "doc_id").bitwiseAND((1 << 30) - 1) / float(1 << 30)).alias("u"))
             .where(F.col("lang").isNotNull() & (F.octet_length("text") > 0)))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
+    # Copies of a row are drawn together or not at all, so the rate depends on the distinct ones.
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("u").alias("n")).collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, 1)), np.zeros((FEATURES, 1)), np.ones(1))
     share = max(1, max_rows // len(counts))
     rate = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 1.2 * share / n)])
-    sample = rows.where(F.col("u") < F.greatest(rate[F.col("lang")], F.lit(0.0))).limit(2 * max_rows).collect()
-    sample = pd.DataFrame([tuple(r) for r in sample], columns=["lang", "text", "u"]).sort_values(["u", "lang"])
+    drawn = (rows.where(F.col("u") < F.greatest(rate[F.col("lang")], F.lit(0.0)))
+             .select("lang", "u", packed_features("text").alias("x")).limit(2 * max_rows).collect())
+    sample = pd.DataFrame([tuple(r) for r in drawn], columns=["lang", "u", "x"]).sort_values(["u", "lang"])
     sample = sample.groupby("lang").head(share)
-    return fit([bytes(t) for t in sample["text"]], list(sample["lang"]))
+    return fit(np.stack([np.frombuffer(x, np.float32) for x in sample["x"]]), list(sample["lang"]))
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

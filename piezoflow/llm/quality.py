@@ -98,7 +98,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...]
     columns of ``docs``, scaled to run from 0 to 1. Null labels teach nothing;
     without labels every text scores one half.
     """
-    known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
+    known = labels.select("doc_id", F.col("quality").alias("label")).where(F.col("label").isin(0, 1))
     rate = min(1.0, max_rows / max(1, known.count()))
     drawn = known.where(F.xxhash64("doc_id").bitwiseAND((1 << 30) - 1) < rate * (1 << 30)).limit(max_rows)
 
@@ -108,10 +108,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...]
         return pd.DataFrame(rows, columns=["at", "x"])
 
     numbers = F.struct(F.lit(0.0).alias("none"), *[F.col(c).cast("double") for c in metadata])
-    rows = (docs.join(F.broadcast(drawn), "doc_id")  # at most max_rows short rows
-            .select("quality", vectors(F.col("text").cast("binary"), numbers).alias("v")).limit(2 * max_rows).collect())
+    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text"), numbers.alias("numbers"))
+            .join(F.broadcast(drawn), "doc_id")  # at most max_rows short rows
+            .select("doc_id", "label", vectors("text", "numbers").alias("v")).limit(2 * max_rows).collect())
+    rows.sort(key=lambda r: (r["doc_id"], r["label"], r["v"]["at"]))  # refits see the same order
     return fit([(np.array(r["v"]["at"]), np.array(r["v"]["x"], np.float32)) for r in rows],
-               [r["quality"] for r in rows], len(metadata))
+               [r["label"] for r in rows], len(metadata))
 
 
 def quality_of(text: Column, model: FactorisationMachine, metadata: tuple[str, ...] = ()) -> Column:

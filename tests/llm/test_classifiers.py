@@ -36,6 +36,12 @@ def test_without_labelled_languages_every_text_is_undetermined(spark):
     assert {r[0] for r in docs.where(language.has_language(F.col("text"), model)).select("doc_id").collect()} == {4, 5, 6, 7, 8}
 
 
+def test_a_table_of_one_repeated_row_teaches_its_language(spark):
+    ship_package(spark)
+    docs = spark.range(5000).selectExpr("1L as doc_id", "'the same text' as text", "'aa' as lang")
+    assert language.learn_languages(docs, max_rows=20).languages == ["aa"]
+
+
 def test_codewords_of_many_languages_stay_apart():
     code = language.codewords(12)
     distance = min((a != b).sum() for i, a in enumerate(code) for b in code[:i])
@@ -64,6 +70,16 @@ def test_quality_of_unseen_texts(spark):
     assert len(scores) == len(ODD) and all(0 <= r[0] <= 1 for r in scores)
 
 
+def test_documents_may_have_columns_named_like_those_of_the_labels(spark):
+    ship_package(spark)
+    docs = spark.range(60).selectExpr("id as doc_id", "if(id % 2 = 0, 'plain words in a row', '| # | #') as text",
+                                      "'extra' as quality", "7 as label", "0 as numbers")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 = 0 as int) as quality")
+    model = quality.learn_quality(docs, labels)
+    again = quality.learn_quality(docs.repartition(7), labels)
+    assert (model.weights == again.weights).all() and model.weights.any()
+
+
 def test_metadata_takes_part_in_quality(spark):
     docs = spark.range(200).selectExpr("id as doc_id", "'the same text' as text", "if(id % 2 = 0, 0.9, 0.1) as stars")
     labels = docs.selectExpr("doc_id", "cast(doc_id % 2 = 0 as int) as quality")
