@@ -2,8 +2,8 @@
 
 Phrases are found where their words stand in a row. Reworded notices are found by
 an exact similarity join between text blocks and notice templates: a block
-matches if it holds at least THRESHOLD of a template's distinct words. Template
-words are ordered by how many documents hold them, rarest first; a block can only
+matches if it holds at least THRESHOLD of a template's distinct words and those that
+tell its license from others with nearly the same notice. Template words are ordered by how many documents hold them, rarest first; a block can only
 match if it holds one of the first few (prefix filter), enough words (length
 filter) and enough of those that come later in the order (positional filter).
 """
@@ -33,6 +33,11 @@ TEMPLATES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this work is licensed under a creative commons attribution noncommercial international license": "cc-by-nc",
 }
+# Per label, words that tell its notices from those of other licenses; a block needs all of one group.
+MARKS = {
+    "gpl": (("gnu", "general"), ("gnu", "public")),
+    "cc-by-nc": (("noncommercial",), ("non", "commercial")),
+}
 THRESHOLD = 0.8
 # A block is a run of this many times the template's words.
 BLOCK = 1.25
@@ -59,7 +64,8 @@ def phrase_starts(joined: bytes, phrase: str) -> list[int]:
 class TemplateIndex:
     """Templates with their words in global order of frequency."""
 
-    def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], threshold: float):
+    def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], threshold: float,
+                 marks: dict[str, tuple[tuple[str, ...], ...]] = MARKS):
         self.templates = []
         self.by_prefix: dict[bytes, set[int]] = {}
         for text, label in templates.items():
@@ -68,7 +74,8 @@ class TemplateIndex:
             needed = math.ceil(threshold * len(ordered) - 1e-9)
             for word in ordered[:len(ordered) - needed + 1]:
                 self.by_prefix.setdefault(word, set()).add(len(self.templates))
-            self.templates.append((label, ordered, needed, round(BLOCK * len(words))))
+            groups = [{word.encode() for word in group} for group in marks.get(label, ())]
+            self.templates.append((label, ordered, needed, round(BLOCK * len(words)), groups))
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
         """Per label, the largest share of a template's words within one block."""
@@ -76,9 +83,9 @@ class TemplateIndex:
             return {}
         present, found = set(words), {}
         for i in {i for word in self.by_prefix.keys() & present for i in self.by_prefix[word]}:
-            label, ordered, needed, block = self.templates[i]
+            label, ordered, needed, block, groups = self.templates[i]
             if self._can_match(ordered, needed, present):
-                best = self._densest(words, set(ordered), block)
+                best = self._densest(words, set(ordered), block, groups)
                 if best >= needed:
                     found[label] = max(found.get(label, 0.0), best / len(ordered))
         return found
@@ -94,9 +101,10 @@ class TemplateIndex:
         return True
 
     @staticmethod
-    def _densest(words: list[bytes], wanted: set[bytes], block: int) -> int:
-        """Most distinct template words within ``block`` words of text."""
-        hits = [(at, word) for at, word in enumerate(words) if word in wanted]
+    def _densest(words: list[bytes], wanted: set[bytes], block: int, groups: list[set[bytes]]) -> int:
+        """Most distinct template words within ``block`` words of text that hold one of ``groups``, if any."""
+        others = set().union(*groups) - wanted
+        hits = [(at, word) for at, word in enumerate(words) if word in wanted or word in others]
         inside: Counter[bytes] = Counter()
         best = first = 0
         for at, word in hits:
@@ -106,7 +114,8 @@ class TemplateIndex:
                 if not inside[hits[first][1]]:
                     del inside[hits[first][1]]
                 first += 1
-            best = max(best, len(inside))
+            if not groups or any(group <= inside.keys() for group in groups):
+                best = max(best, len(inside) - len(others & inside.keys()))
         return best
 
 

@@ -73,6 +73,22 @@ def test_license_phrases_and_reworded_notices(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_notices_that_differ_in_a_word_or_two_keep_their_own_license(spark):
+    ship_package(spark)
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = {
+        cc.format(""): "", cc.format("-ShareAlike"): "", cc.format("-NonCommercial"): "cc-by-nc", cc.format(" Non-Commercial"): "cc-by-nc",
+        "This work is licensed under the Mozilla Public License, version 2.0.": "",
+        "You can redistribute it and/or modify it under the terms of the Mozilla Public License.": "",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "This work is licensed under the GNU Public License, version 2.": "gpl",
+        cc.format("") + " filler" * 50 + " noncommercial": "",
+    }
+    docs = documents(spark, [(i, text, None) for i, text in enumerate(notices)])
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(notices))] == list(notices.values())
+
+
 def test_nearest_vectors_equal_the_comparison_of_all(spark):
     ship_package(spark)
     rng = np.random.default_rng(2)
