@@ -1,26 +1,18 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
-A byte-level BPE file merges only inside words, so a text is cut into words with
-their leading space and into runs of blanks, and every distinct piece is encoded
-once per worker: the ids are those of the whole text, at a fraction of the time.
-Texts with blanks other than space and newline are encoded whole, because mixed
-runs of blanks may form one token.
+The ids are those that the library gives for the whole text, special tokens that
+the text spells out included. Every distinct piece is encoded once, which takes a
+fraction of the time; see ``pieces``.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
-# Pieces a worker remembers, about 300 MB; beyond it the memory starts anew.
-KNOWN_PIECES = 1_400_000
-
-_PIECE = re.compile(r" ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]")
-_OTHER_BLANK = re.compile(r"[^\S \n]")
+from piezoflow.llm.pieces import PieceMemory, split_pieces
 
 
 def default_tokenizer() -> str:
@@ -28,47 +20,37 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str):
+    """One tokenizer per worker process and file."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class TextEncoder:
     """Encodes texts to ids packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are plain text
-        self._newline = self._tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self._known: dict[str, bytes] = {}
+        self._tokenizer = load_tokenizer(path)
+        self._pieces = PieceMemory(self._encode_pieces)
 
     def encode_whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         return np.array(ids, dtype="<u4").tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
-        words = [piece for piece in pieces if piece.strip(" \n")]
-        for piece in pieces.difference(words):
-            self._known[piece] = self.encode_whole(piece)
-        if words:  # one call for all; a newline keeps them apart and marks the cuts
-            packed = self.encode_whole("\n".join(words))
-            cuts = np.flatnonzero(np.frombuffer(packed, "<u4") == self._newline).tolist()
-            start = 0
-            for word, end in zip(words, [*cuts, len(packed) // 4], strict=True):
-                self._known[word] = packed[4 * start:4 * end]
-                start = end + 1
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.array(piece.ids, dtype="<u4").tobytes() for piece in found]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text; empty bytes for a null or empty one."""
-        whole = {i for i, text in enumerate(texts) if text and _OTHER_BLANK.search(text)}
-        pieces = [[] if i in whole or not text else _PIECE.findall(text) for i, text in enumerate(texts)]
-        if len(self._known) > KNOWN_PIECES:
-            self._known.clear()
-        self._learn(set(chain.from_iterable(pieces)).difference(self._known))
-        ids_of = self._known.__getitem__
-        return [self.encode_whole(texts[i]) if i in whole else b"".join(map(ids_of, own))
-                for i, own in enumerate(pieces)]
+        pieces = [split_pieces(text or "") for text in texts]
+        ids_of = self._pieces.look_up(pieces)
+        return [b"".join(map(ids_of, own)) for own in pieces]
 
 
-@lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
-    """One encoder per worker process and tokenizer file."""
+    """An encoder for one task; the pieces it remembers go when the task ends."""
     return TextEncoder(path)

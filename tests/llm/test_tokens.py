@@ -1,21 +1,49 @@
 import zlib
+from functools import cache
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from piezoflow.llm import packing, token_files
-from piezoflow.llm.tokens import default_tokenizer
+from piezoflow.llm.pieces import ENTRY_BYTES, PieceMemory, split_pieces
+from piezoflow.llm.tokens import default_tokenizer, text_encoder
 from piezoflow.llm.workers import ship_package
 
 from .helpers import ODD, documents
 
 
+@cache
+def tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(default_tokenizer())
+
+
 def ids_of(text: str | None) -> list[int]:
-    tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer().encode(text or "", add_special_tokens=False).ids
+
+
+# Blanks of every kind, letters, digits, marks and a special token, in any order.
+SNIPPETS = [" ", "\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u180e", "\u200b", "a", "word", "É",
+            "'s", "'", "7", "!", "...", "\u0301", "中文", "😀", "<|endoftext|>", "<|", "\u2581"]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from(SNIPPETS), max_size=14).map("".join))
+def test_pieces_have_the_ids_of_the_whole_text(text):
+    assert "".join(split_pieces(text)) == text
+    assert np.frombuffer(text_encoder(default_tokenizer()).encode([text])[0], "<u4").tolist() == ids_of(text)
+
+
+def test_remembered_pieces_stay_within_their_room():
+    memory = PieceMemory(lambda pieces: [piece.encode() for piece in pieces], room=10 * (ENTRY_BYTES + 10))
+    for start in range(0, 1000, 100):
+        texts = [[f"w{i}" for i in range(start, start + 100)], ["w1", "w5"]]
+        found = memory.look_up(texts)
+        assert [found(piece) for piece in texts[0] + texts[1]] == [p.encode() for p in texts[0] + texts[1]]
+    memory.look_up([])
+    assert 0 < len(memory) <= 11
 
 
 def test_token_files_hold_every_text_in_order(spark, tmp_path):
