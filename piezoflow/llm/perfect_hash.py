@@ -18,7 +18,8 @@ class PerfectHash:
     """
 
     def __init__(self, keys: np.ndarray):
-        keys = np.asarray(keys, np.uint64).reshape(len(keys), -1)
+        keys = np.asarray(keys, np.uint64)
+        keys = keys if keys.ndim == 2 else keys[:, None]
         self._levels: list[np.ndarray] = []  # slot of each place, -1 where several keys or none fell
         rest, taken = keys, 0
         while len(rest):
