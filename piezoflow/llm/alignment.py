@@ -3,7 +3,8 @@
 Both tokenizers' tokens are laid over the bytes of each text. Places where tokens of
 both end cut them into groups, and the two tokens that end there are linked. Linked
 tokens end in the same bytes, so the vocabularies alone bound which pairs can occur,
-however large the corpus is. All these pairs have slots of a minimal perfect hash.
+however large the corpus is. All these pairs have slots of a minimal perfect hash,
+which every worker builds from the vocabularies.
 
 The first pass over the texts counts links in one dense vector for each task; the
 vectors are summed as a tree. The second pass aligns the texts again and looks the
@@ -13,6 +14,7 @@ counts up.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from functools import lru_cache
 from itertools import accumulate, chain
@@ -31,6 +33,9 @@ BLOCK = 4096  # counts in one row of a vector
 FAN_IN = 1024  # vectors added up by one task
 ALIGNED_AT_ONCE = 2000  # texts
 
+# How a byte-level vocabulary's texts are split into words before merging.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 _RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
            "groups_sha256 string")
 
@@ -49,23 +54,30 @@ def _byte_letters() -> dict[str, int]:
 
 
 class TokenPair:
-    """Both tokenizers and the bytes of their tokens."""
+    """Both tokenizers, the bytes of their tokens and the slots of linked pairs."""
 
     def __init__(self, path_a: str, path_b: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
-        self.a.encode_special_tokens = True  # their strings in a text are plain text
         letters = _byte_letters()
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab(with_added_tokens=False).items():
-            self.bytes_a[i] = bytes(letters[c] for c in token) if letters.keys() >= set(token) else b""
+        with open(path_a, encoding="utf-8") as file:
+            tokenizer = json.load(file)
+        special = {token["content"] for token in tokenizer["added_tokens"]}
+        ids = {bytes(letters[c] for c in token): i for token, i in tokenizer["model"]["vocab"].items()
+               if token not in special}
+        # Ids follow the order of the merges, so they also rank them.
+        self.a = Encoding("a", pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=path_b)
+        self.bytes_a = [b""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
+            self.bytes_a[i] = token
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         # Pieces are encoded behind a newline, so that the model puts no space before them.
         self._lead = len(self.b.encode("\n"))
+        self.links = PerfectHash(np.sort(self.linkable()))
+        self.pieces = PieceMemory(self.align, weigh=lambda found: len(found[2]) + len(found[3]) + 200 if found else 0)
 
     def linkable(self) -> np.ndarray:
         """All pairs of which one token's bytes end with the other's, as ``a << 32 | b``."""
@@ -83,27 +95,37 @@ class TokenPair:
         return np.fromiter(pairs, np.uint64, len(pairs))
 
     def align(self, pieces: list[str]) -> list[tuple[int, int, bytes, str] | None]:
-        """Tokens of both, links as packed pairs, and groups of each piece; None where bytes differ."""
-        found = []
-        ids_b = self.b.encode(["\n" + piece for piece in pieces], num_threads=1)
-        for piece, a, b in zip(pieces, self.a.encode_batch_fast(pieces, add_special_tokens=False), ids_b):
-            a, b, raw = a.ids, b[self._lead:], piece.encode()
-            ends_a = list(accumulate(len(self.bytes_a[i]) for i in a))
-            ends_b = list(accumulate(len(self.bytes_b[i]) for i in b))
-            if b"".join([self.bytes_a[i] for i in a]) != raw or b"".join([self.bytes_b[i] for i in b]) != raw:
+        """Tokens of both, slots of the links, and groups of each piece; None where bytes differ."""
+        found, links = [], []
+        for piece, b in zip(pieces, self.b.encode(["\n" + piece for piece in pieces], num_threads=1)):
+            a, b = self.a.encode_ordinary(piece), b[self._lead:]
+            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
+            raw = piece.encode()
+            if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
                 found.append(None)
                 continue
-            at_b = {end: i for i, end in enumerate(ends_b)}
-            links, groups, from_a, from_b = [], [], 0, 0
-            for i, end in enumerate(ends_a):
+            at_b = {end: i for i, end in enumerate(accumulate(map(len, parts_b)), 1)}
+            groups, from_a, from_b = [], 0, 0
+            for i, end in enumerate(accumulate(map(len, parts_a)), 1):
                 j = at_b.get(end)
-                if j is not None:
-                    links.append(a[i] << 32 | b[j])
-                    groups.append(f"{','.join(map(str, a[from_a:i + 1]))}|{','.join(map(str, b[from_b:j + 1]))}")
-                    from_a, from_b = i + 1, j + 1
-            found.append((len(a), len(b), np.array(links, np.uint64).tobytes(), ";".join(groups)))
+                if j:
+                    links.append(a[i - 1] << 32 | b[j - 1])
+                    groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
+                    from_a, from_b = i, j
+            found.append((len(a), len(b), len(groups), ";".join(groups)))
+        slots, at = self.links.slots(np.array(links, np.uint64)).astype(np.int32).tobytes(), 0
+        for i, piece in enumerate(found):
+            if piece:
+                found[i] = (*piece[:2], slots[at:at + 4 * piece[2]], piece[3])
+                at += 4 * piece[2]
         return found
 
+    def align_texts(self, texts: pa.Array) -> list[list[tuple[int, int, bytes, str]]]:
+        """The aligned pieces of each text, none for a text that has no tokens."""
+        pieces = [split_pieces(" " + text) if text else [] for text in texts.to_pylist()]
+        found = self.pieces.look_up(pieces)
+        return [aligned if None not in aligned else [] for aligned in (list(map(found, own)) for own in pieces)]
+
 
 @lru_cache(maxsize=1)
 def token_pair(path_a: str, path_b: str) -> TokenPair:
@@ -111,25 +133,17 @@ def token_pair(path_a: str, path_b: str) -> TokenPair:
     return TokenPair(path_a, path_b)
 
 
-def _pieces(texts: pa.Array) -> list[list[str]]:
-    return [split_pieces(" " + text) if text else [] for text in texts.to_pylist()]
-
-
-def count_links(docs: DataFrame, table, path_a: str, path_b: str) -> np.ndarray:
-    """How many links of the corpus hold each pair of ``table``, by slot."""
+def count_links(docs: DataFrame, path_a: str, path_b: str) -> np.ndarray:
+    """How many links of the corpus hold each linkable pair, by its slot."""
 
     def count(batches):
-        counts = np.zeros(len(table.value), np.int64)
         pair = token_pair(path_a, path_b)
-        memory = PieceMemory(pair.align, weigh=lambda found: len(found[2]) + len(found[3]) + 150 if found else 0)
+        counts = np.zeros(len(pair.links), np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, ALIGNED_AT_ONCE):
-                texts = _pieces(batch.column(1).slice(at, ALIGNED_AT_ONCE))
-                found = memory.look_up(texts)
-                links = b"".join(chain.from_iterable(
-                    [piece[2] for piece in aligned] for aligned in (list(map(found, own)) for own in texts)
-                    if None not in aligned))
-                counts += np.bincount(table.value.slots(np.frombuffer(links, np.uint64)), minlength=len(counts))
+                aligned = pair.align_texts(batch.column(1).slice(at, ALIGNED_AT_ONCE))
+                slots = b"".join(piece[2] for piece in chain.from_iterable(aligned))
+                counts += np.bincount(np.frombuffer(slots, np.int32), minlength=len(counts))
         part = TaskContext.get().partitionId()
         starts = range(0, len(counts), BLOCK)
         yield pa.RecordBatch.from_pydict({
@@ -145,7 +159,7 @@ def count_links(docs: DataFrame, table, path_a: str, path_b: str) -> np.ndarray:
     for _ in range(2):  # enough for a million tasks
         vectors = (vectors.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("part", "block")
                    .applyInArrow(add, schema))
-    counts = np.zeros(len(table.value), np.int64)
+    counts = np.zeros(len(token_pair(path_a, path_b).links), np.int64)
     for row in vectors.collect():  # one vector, as long as the vocabularies allow
         own = np.frombuffer(row["counts"], np.int64)
         counts[row["block"] * BLOCK:row["block"] * BLOCK + len(own)] += own
@@ -167,45 +181,26 @@ def align_tokens(docs: DataFrame, path_a: str | None = None, path_b: str | None
     zeros and ''. Repeated rows count each time; an empty table gives no rows.
     """
     path_a, path_b = path_a or default_tokenizer(), path_b or default_pieces()
-    context = docs.sparkSession.sparkContext
-    table = context.broadcast(PerfectHash(token_pair(path_a, path_b).linkable()))
-    counts = count_links(docs, table, path_a, path_b)
-    second = (table.value.keys[:, 0] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    counts = count_links(docs, path_a, path_b)
+    second = (token_pair(path_a, path_b).links.keys[:, 0] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     most = np.zeros(int(second.max()) + 1, np.int64)
     np.maximum.at(most, second, counts)
-    known = context.broadcast((counts, counts == most[second]))
+    # As long as the vocabularies allow, whatever the size of the corpus.
+    known = docs.sparkSession.sparkContext.broadcast((counts, counts == most[second]))
 
     def rate(batches):
         pair = token_pair(path_a, path_b)
         counts, best = known.value
-
-        def find(pieces: list[str]) -> list[tuple | None]:
-            aligned = pair.align(pieces)
-            slots = table.value.slots(np.frombuffer(b"".join(p[2] for p in aligned if p), np.uint64))
-            sums, bests = (np.r_[0, np.cumsum(values[slots])].tolist() for values in (counts, best))
-            rated, at = [], 0
-            for piece in aligned:
-                if piece is None:
-                    rated.append(None)
-                    continue
-                end = at + len(piece[2]) // 8
-                rated.append((piece[0], piece[1], end - at, bests[end] - bests[at], sums[end] - sums[at], piece[3]))
-                at = end
-            return rated
-
-        memory = PieceMemory(find, weigh=lambda found: len(found[5]) + 200 if found else 0)
         for batch in batches:
             for at in range(0, batch.num_rows, ALIGNED_AT_ONCE):
                 part = batch.slice(at, ALIGNED_AT_ONCE)
-                texts = _pieces(part.column(1))
-                found = memory.look_up(texts)
                 rows = []
-                for own in texts:
-                    aligned = list(map(found, own))
-                    if aligned and None not in aligned:
-                        n_a, n_b, links, n_best, total, groups = zip(*aligned)
-                        rows.append((sum(n_a), sum(n_b), sum(links), sum(links), sum(n_best), sum(total),
-                                     hashlib.sha256(";".join(groups).encode()).hexdigest()))
+                for aligned in pair.align_texts(part.column(1)):
+                    if aligned:
+                        n_a, n_b, links, groups = zip(*aligned)
+                        slots = np.frombuffer(b"".join(links), np.int32)
+                        rows.append((sum(n_a), sum(n_b), len(slots), len(slots), int(best[slots].sum()),
+                                     int(counts[slots].sum()), hashlib.sha256(";".join(groups).encode()).hexdigest()))
                     else:
                         rows.append((0, 0, 0, 0, 0, 0, ""))
                 names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]

@@ -51,6 +51,7 @@ class TextEncoder:
         return [b"".join(map(ids_of, own)) for own in pieces]
 
 
+@lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
-    """An encoder for one task; the pieces it remembers go when the task ends."""
+    """One encoder per worker process; what it remembers stays within its bound."""
     return TextEncoder(path)
