@@ -25,7 +25,7 @@ PUBLICATION_TZ = "America/Sao_Paulo"
 CUTOFF_HOUR = 6
 
 
-def _cutoff_utc(day: dt.date, tz: str, hour: int):
+def cutoff_utc(day: dt.date, tz: str, hour: int):
     """The cutoff instant of ``day`` as a UTC literal, so the filter on it is
     pushed into the Parquet scan."""
     local = dt.datetime.combine(day, dt.time(hour), tzinfo=zoneinfo.ZoneInfo(tz))
@@ -44,7 +44,7 @@ def value_intervals(inspections: DataFrame, first_day: dt.date, last_day: dt.dat
                     tz: str = PUBLICATION_TZ, hour: int = CUTOFF_HOUR) -> DataFrame:
     """Per instrument, the day intervals [from_day, to_day] over which its
     latest inspection and reading stay the same."""
-    last_cutoff = _cutoff_utc(last_day, tz, hour)
+    last_cutoff = cutoff_utc(last_day, tz, hour)
     dated = inspections.where(F.col("inspected_at").isNotNull()
                               & (F.col("inspected_at") <= last_cutoff))
     dated = dated.withColumn("from_day", F.greatest(visible_day(F.col("inspected_at"), tz, hour),

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from piezoflow.operators.field_readings import HISTORY_KEY, check_field_readings
+from piezoflow.operators.reconcile import READING_KEY
 from piezoflow.operators.snapshot import REGISTER_COLUMNS
-from piezoflow.sinks import versioned
+from piezoflow.session import materialize
+from piezoflow.sinks import monthly, versioned
 from piezoflow.sources.schemas import INSPECTIONS, INSTRUMENTS
 
 INSPECTION_TABLE_SCHEMA = T.StructType(INSPECTIONS.fields + [T.StructField("copies", T.LongType())])
@@ -58,3 +61,17 @@ def load_inspections(spark: SparkSession, extract: DataFrame, root: str, run_id:
                       "inspections")
         attempt.commit()
     return inspection_table(spark, root, before=run_id + 1)
+
+
+def merge_field_readings(inspections: DataFrame, readings: DataFrame, instruments: DataFrame, root: str) -> list[str]:
+    """Merge inspections and delivered field readings into the history below ``root``.
+
+    Readings without a known instrument, a number or a real time go to the
+    quarantine instead. Repeating a merge writes nothing; returns the months written.
+    """
+    checked = materialize(check_field_readings(readings, instruments), "field-readings")
+    usable = checked.where("reason is null").select(*HISTORY_KEY, F.lit(False).alias("in_history"), F.lit(True).alias("in_field"))
+    held = inspections.select(*HISTORY_KEY, F.lit(True).alias("in_history"), F.lit(False).alias("in_field"))
+    changed = monthly.merge_history(held.unionByName(usable), f"{root}/history")
+    versioned.append_new(checked.where("reason is not null"), f"{root}/quarantine", "readings", READING_KEY)
+    return changed

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from piezoflow.operators import reconcile as rc
 from piezoflow.operators import reconcile_reports as rep
 from piezoflow.plans import reconcile_flow as flow
+from piezoflow.plans.pending import advance_pending, pending_steps, pending_uploads
 from piezoflow.session import new_work_dir
-from piezoflow.sinks.versioned import write_and_read
+from piezoflow.sinks.versioned import append_new, write_and_read
 from piezoflow.sources.tables import (read_instruments, read_messages, read_photo_store,
                                       scan_photo_ids)
 
@@ -34,10 +35,11 @@ def match_stored_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flow(spark, data_dir).stored
 
 
-def pending_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploads still unclaimed at the end of the log, written as the next run's state."""
-    rows = _flow(spark, data_dir).pending
-    return write_and_read(rows, new_work_dir(spark, "pending"), "pending")
+def pending_photos(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Uploads still unclaimed at the end of the log, kept below ``target`` for the next run."""
+    target = target or new_work_dir(spark, "pending")
+    advance_pending(spark, read_messages(spark, data_dir), scan_photo_ids(spark, data_dir), target)
+    return pending_uploads(spark, target)
 
 
 def photo_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +72,10 @@ def reconciled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flow(spark, data_dir).batches
 
 
-def append_photo_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue rows of the consumed uploads, appended to a catalogue table."""
+def append_photo_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Catalogue rows of the consumed uploads; the table below ``target`` gets each upload once."""
     rows = flow.catalog_rows(_flow(spark, data_dir))
-    return write_and_read(rows, new_work_dir(spark, "catalog"), "catalog")
+    return append_new(rows, target or new_work_dir(spark, "catalog"), "catalog", ["photo_seq"])
 
 
 def store_photos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +119,8 @@ def approx_distinct_reading_ids(spark: SparkSession, data_dir: str) -> DataFrame
     return rep.approx_distinct_reading_ids(_flow(spark, data_dir))
 
 
-def carry_over_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending-photo state burst by burst, written as a table."""
-    rows = rep.carry_over_photos(_flow(spark, data_dir))
-    return write_and_read(rows, new_work_dir(spark, "carry_over"), "carry_over")
-
+def carry_over_photos(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Pending photos before and after each burst; the state below ``target`` goes on from the last run."""
+    target = target or new_work_dir(spark, "carry_over")
+    advance_pending(spark, read_messages(spark, data_dir), scan_photo_ids(spark, data_dir), target)
+    return pending_steps(spark, target)

@@ -105,3 +105,18 @@ def write_and_read(df: DataFrame, root: str, table: str) -> DataFrame:
     attempt.write(df, table)
     attempt.commit()
     return latest_table(spark, root, table, df.schema)
+
+
+def append_new(df: DataFrame, root: str, table: str, key: list[str]) -> DataFrame:
+    """Append the rows of ``df`` whose ``key`` the table does not hold yet, and return the table.
+
+    Keys are unique within ``df``. A run without new rows commits nothing.
+    """
+    spark = df.sparkSession
+    held = all_appended(spark, root, table, df.schema).select(*key)
+    runs = committed_runs(spark, root)
+    attempt = Attempt(spark, root, runs[-1] + 1 if runs else 1)
+    attempt.write(df.join(held, key, "left_anti").select(*df.columns), table)
+    if not spark.read.schema(df.schema).parquet(f"{attempt.path}/{table}").isEmpty():
+        attempt.commit()
+    return all_appended(spark, root, table, df.schema)

@@ -17,6 +17,16 @@ INSTRUMENTS = T.StructType([
     T.StructField("company_id", T.LongType()),
 ])
 
+# History of the register's type, status and company, one row per recorded change.
+INSTRUMENT_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("instrument_id", T.LongType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("type", T.BinaryType()),
+    T.StructField("status", T.BinaryType()),
+    T.StructField("company_id", T.LongType()),
+])
+
 # Inspection history: one row per recorded reading of an instrument.
 INSPECTIONS = T.StructType([
     T.StructField("instrument_id", T.LongType()),
@@ -60,6 +70,7 @@ WEBHOOK_LOG = T.StructType([
 
 SCHEMAS = {
     "instruments": INSTRUMENTS,
+    "instrument_changes": INSTRUMENT_CHANGES,
     "inspections": INSPECTIONS,
     "messages": MESSAGES,
     "photo_store": PHOTO_STORE,

@@ -17,6 +17,10 @@ def read_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "instruments")
 
 
+def read_instrument_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "instrument_changes")
+
+
 def read_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "inspections")
 

@@ -107,9 +107,9 @@ def test_bursts_scan_the_log_once_and_move_no_payload(spark, sf001):
 
 def test_history_cutoff_does_not_depend_on_the_local_time_zone():
     code = ("from piezoflow.session import build_session; import datetime as dt\n"
-            "from piezoflow.operators.history import _cutoff_utc\n"
+            "from piezoflow.operators.history import cutoff_utc\n"
             "s = build_session('local[1]')\n"
-            "print('cutoff', s.range(1).select(_cutoff_utc(dt.date(2025, 3, 1), 'America/Sao_Paulo', 6).cast('string')).first()[0])")
+            "print('cutoff', s.range(1).select(cutoff_utc(dt.date(2025, 3, 1), 'America/Sao_Paulo', 6).cast('string')).first()[0])")
     env = os.environ | {"TZ": "America/Sao_Paulo", "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))}
     out = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=120).stdout
     assert "cutoff 2025-03-01 09:00:00" in out
