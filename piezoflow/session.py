@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+# Folders written inside the current ``passing_work``, if any.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 # Settings every job relies on: UTC time, adaptive execution (runtime join
 # strategy, partition coalescing and skew splitting) and no web UI.
 DEFAULT_CONF = {
@@ -71,15 +76,37 @@ def materialize(df, name: str):
     Used where several later stages share one intermediate result: the plan
     upstream runs once, lineage is cut, and a lost executor re-reads the shared
     files instead of recomputing the whole history. The files go when the
-    application ends.
+    application ends, or with the ``passing_work`` around the call.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
     delete_on_exit(spark, path)
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_work(spark: SparkSession):
+    """Remove what ``materialize`` writes inside this context as soon as it ends.
+
+    For steps of a job that runs on and on, whose results are written elsewhere.
+    """
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            system.delete(folder, True)
+            system.cancelDeleteOnExit(folder)
+
+
 def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run has written once the application ends."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

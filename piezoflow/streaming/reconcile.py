@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from piezoflow.plans import reconcile_jobs as jobs
 from piezoflow.plans.delivery import deliver_new_batches
+from piezoflow.session import passing_work
 from piezoflow.sinks import versioned
 from piezoflow.sinks.webhook import Sender
 from piezoflow.streaming.bursts import read_message_stream
@@ -40,9 +41,10 @@ def reconcile_micro_batch(spark: SparkSession, batch: DataFrame, photo_store: Da
         boundary = newest - lateness
     if boundary is None:
         boundary = dt.datetime(1970, 1, 1)
-    jobs.reconcile_step(spark, batch, photo_store, root, run_id, boundary, hold_later_rows=True)
-    if make_sender is not None:
-        deliver_new_batches(spark, root, make_sender)
+    with passing_work(spark):
+        jobs.reconcile_step(spark, batch, photo_store, root, run_id, boundary, hold_later_rows=True)
+        if make_sender is not None:
+            deliver_new_batches(spark, root, make_sender)
 
 
 def start_reconcile_stream(spark: SparkSession, source_dir: str, photo_store: DataFrame, root: str,
