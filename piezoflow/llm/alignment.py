@@ -16,8 +16,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -74,10 +75,11 @@ class TokenPair:
             self.bytes_a[i] = token
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, tokens))) for tokens in (self.bytes_a, self.bytes_b))
         # Pieces are encoded behind a newline, so that the model puts no space before them.
         self._lead = len(self.b.encode("\n"))
         self.links = PerfectHash(np.sort(self.linkable()))
-        self.pieces = PieceMemory(self.align, weigh=lambda found: len(found[2]) + len(found[3]) + 200 if found else 0)
+        self.pieces = PieceMemory(self._encode, weigh=lambda ids: len(ids or b""))
 
     def linkable(self) -> np.ndarray:
         """All pairs of which one token's bytes end with the other's, as ``a << 32 | b``."""
@@ -94,37 +96,81 @@ class TokenPair:
                      for i in by_a.get(token[at:], ()))
         return np.fromiter(pairs, np.uint64, len(pairs))
 
-    def align(self, pieces: list[str]) -> list[tuple[int, int, bytes, str] | None]:
-        """Tokens of both, slots of the links, and groups of each piece; None where bytes differ."""
-        found, links = [], []
-        for piece, b in zip(pieces, self.b.encode(["\n" + piece for piece in pieces], num_threads=1)):
-            a, b = self.a.encode_ordinary(piece), b[self._lead:]
-            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            raw = piece.encode()
-            if b"".join(parts_a) != raw or b"".join(parts_b) != raw:
-                found.append(None)
-                continue
-            at_b = {end: i for i, end in enumerate(accumulate(map(len, parts_b)), 1)}
-            groups, from_a, from_b = [], 0, 0
-            for i, end in enumerate(accumulate(map(len, parts_a)), 1):
-                j = at_b.get(end)
-                if j:
-                    links.append(a[i - 1] << 32 | b[j - 1])
-                    groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                    from_a, from_b = i, j
-            found.append((len(a), len(b), len(groups), ";".join(groups)))
-        slots, at = self.links.slots(np.array(links, np.uint64)).astype(np.int32).tobytes(), 0
-        for i, piece in enumerate(found):
-            if piece:
-                found[i] = (*piece[:2], slots[at:at + 4 * piece[2]], piece[3])
-                at += 4 * piece[2]
+    def _encode(self, pieces: list[str]) -> list[bytes | None]:
+        """Packed ids of the second tokenizer for each piece; None where it changes the bytes."""
+        found = []
+        for piece, ids in zip(pieces, self.b.encode(["\n" + piece for piece in pieces], num_threads=1)):
+            ids = ids[self._lead:]
+            kept = b"".join([self.bytes_b[i] for i in ids]) == piece.encode()
+            found.append(array("i", ids).tobytes() if kept else None)
         return found
 
-    def align_texts(self, texts: pa.Array) -> list[list[tuple[int, int, bytes, str]]]:
-        """The aligned pieces of each text, none for a text that has no tokens."""
-        pieces = [split_pieces(" " + text) if text else [] for text in texts.to_pylist()]
-        found = self.pieces.look_up(pieces)
-        return [aligned if None not in aligned else [] for aligned in (list(map(found, own)) for own in pieces)]
+    def align(self, texts: list[str | None]) -> Alignment:
+        texts = [" " + text if text else "" for text in texts]
+        pieces = list(map(split_pieces, texts))
+        ids_of = self.pieces.look_up(pieces)
+        of_a, of_b = [], []
+        for text, own in zip(texts, pieces):
+            found = list(map(ids_of, own))
+            kept = None not in found
+            of_b.append(b"".join(found) if kept else b"")
+            of_a.append(self.a.encode_to_numpy(text, disallowed_special=()) if kept and text else _NONE)
+        return Alignment(self, of_a, of_b)
+
+
+_NONE = np.zeros(0, np.uint32)
+
+
+class Alignment:
+    """The tokens of some texts, one after the other, and where they end together."""
+
+    def __init__(self, pair: TokenPair, of_a: list[np.ndarray], of_b: list[bytes]):
+        self.a, self.b = np.concatenate([_NONE, *of_a]).astype(np.int32), np.frombuffer(b"".join(of_b), np.int32)
+        self.n_a, self.n_b = np.array(list(map(len, of_a))), np.array([len(ids) // 4 for ids in of_b])
+        ends_a, ends_b = np.cumsum(pair.sizes_a[self.a]), np.cumsum(pair.sizes_b[self.b])
+        ends = np.zeros((2, int(ends_a[-1]) + 1 if len(ends_a) else 1), bool)
+        ends[0, ends_a] = ends[1, ends_b] = True
+        # Whether each token ends a group. A text's last tokens always do.
+        self.closes_a, self.closes_b = ends[1, ends_a], ends[0, ends_b]
+        pairs = self.a[self.closes_a].astype(np.uint64) << np.uint64(32) | self.b[self.closes_b].astype(np.uint64)
+        self.slots = pair.links.slots(pairs)
+        self.n_links = self.by_text(self.closes_a, self.n_a)
+
+    @staticmethod
+    def by_text(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The sum of each text's share of ``values``."""
+        sums = np.r_[0, np.cumsum(values, dtype=np.int64)]
+        ends = np.cumsum(sizes)
+        return sums[ends] - sums[ends - sizes]
+
+    def groups(self) -> Iterator[str]:
+        """The groups of each text, such as ``5,8|3;7|2,9``."""
+        last_a, last_b = np.flatnonzero(self.closes_a), np.flatnonzero(self.closes_b)
+        order = np.empty(len(self.a) + len(self.b), np.int64)
+        # Tokens of one side move back by those of the other side's earlier groups (or own group).
+        group_a, group_b = (np.cumsum(closes) - closes for closes in (self.closes_a, self.closes_b))
+        order[np.arange(len(self.a)) + np.r_[0, last_b + 1][group_a]] = 2 * self.a + self.closes_a
+        order[np.arange(len(self.b)) + (last_a + 1)[group_b]] = 2 * self.b + self.closes_b + _SECOND
+        at = 0
+        for size in (self.n_a + self.n_b).tolist():
+            yield "".join(map(_written().__getitem__, order[at:at + size].tolist()))[:-1]
+            at += size
+
+
+_SECOND = 1 << 20  # where the second vocabulary starts in the written ids; above twice any id
+
+
+@lru_cache(maxsize=1)
+def _written() -> _Written:
+    """Each id with the sign that follows it inside a group or at its end, for both sides."""
+    return _Written()
+
+
+class _Written(dict):
+    def __missing__(self, key: int) -> str:
+        second, token = divmod(key, _SECOND)
+        self[key] = f"{token // 2}{(',|', ',;')[second][token % 2]}"
+        return self[key]
 
 
 @lru_cache(maxsize=1)
@@ -141,9 +187,8 @@ def count_links(docs: DataFrame, path_a: str, path_b: str) -> np.ndarray:
         counts = np.zeros(len(pair.links), np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, ALIGNED_AT_ONCE):
-                aligned = pair.align_texts(batch.column(1).slice(at, ALIGNED_AT_ONCE))
-                slots = b"".join(piece[2] for piece in chain.from_iterable(aligned))
-                counts += np.bincount(np.frombuffer(slots, np.int32), minlength=len(counts))
+                aligned = pair.align(batch.column(1).slice(at, ALIGNED_AT_ONCE).to_pylist())
+                counts += np.bincount(aligned.slots, minlength=len(counts))
         part = TaskContext.get().partitionId()
         starts = range(0, len(counts), BLOCK)
         yield pa.RecordBatch.from_pydict({
@@ -194,17 +239,13 @@ def align_tokens(docs: DataFrame, path_a: str | None = None, path_b: str | None
         for batch in batches:
             for at in range(0, batch.num_rows, ALIGNED_AT_ONCE):
                 part = batch.slice(at, ALIGNED_AT_ONCE)
-                rows = []
-                for aligned in pair.align_texts(part.column(1)):
-                    if aligned:
-                        n_a, n_b, links, groups = zip(*aligned)
-                        slots = np.frombuffer(b"".join(links), np.int32)
-                        rows.append((sum(n_a), sum(n_b), len(slots), len(slots), int(best[slots].sum()),
-                                     int(counts[slots].sum()), hashlib.sha256(";".join(groups).encode()).hexdigest()))
-                    else:
-                        rows.append((0, 0, 0, 0, 0, 0, ""))
+                aligned = pair.align(part.column(1).to_pylist())
+                n_links = aligned.n_links
+                sums = [aligned.by_text(values[aligned.slots], n_links) for values in (best, counts)]
+                digests = [hashlib.sha256(groups.encode()).hexdigest() if groups else "" for groups in aligned.groups()]
                 names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*rows))], names=names)
+                columns = [aligned.n_a, aligned.n_b, n_links, n_links, *sums, digests]
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], names=names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rate, _RESULT)
 

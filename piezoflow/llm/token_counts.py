@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from piezoflow.llm.pieces import PieceMemory, split_pieces
-from piezoflow.llm.tokens import default_tokenizer, load_tokenizer
+from piezoflow.llm.tokens import default_tokenizer, encode_pieces, load_tokenizer
 from piezoflow.llm.workers import ship_package
 from piezoflow.session import materialize
 
@@ -43,7 +43,7 @@ class JsonCounter:
         self._pieces = PieceMemory(self._count_pieces, weigh=lambda n: 0)
 
     def _count_pieces(self, pieces: list[str]) -> list[int]:
-        return [len(found.ids) for found in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [len(ids) // 4 for ids in encode_pieces(self._tokenizer, pieces)]
 
     def count(self, texts: list[str]) -> list[int]:
         pieces = [split_pieces(text) for text in texts]

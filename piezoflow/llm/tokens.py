@@ -8,12 +8,15 @@ fraction of the time; see ``pieces``.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+import re
+from functools import lru_cache, partial
 
 import numpy as np
 
 from piezoflow.llm.pieces import PieceMemory, split_pieces
 
+_WORD = re.compile(r" ?[^\s\u180e]+").fullmatch
+
 
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
@@ -29,20 +32,34 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def encode_pieces(tokenizer, pieces: list[str]) -> list[bytes]:
+    """Packed ids of each piece.
+
+    Plain words are encoded in one call, which saves a good part of the time; a
+    newline keeps them apart and marks the cuts.
+    """
+    newline = tokenizer.encode("\n", add_special_tokens=False).ids
+    words = list(filter(_WORD, pieces)) if len(newline) == 1 else []
+    found = {}
+    if words:
+        ids = tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids
+        packed = np.array(ids, "<u4")
+        ends = [*(4 * np.flatnonzero(packed == newline[0])).tolist(), 4 * len(packed)]
+        raw, start = packed.tobytes(), 0
+        for word, end in zip(words, ends, strict=True):
+            found[word] = raw[start:end]
+            start = end + 4
+    others = [piece for piece in pieces if piece not in found]
+    for piece, own in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+        found[piece] = np.array(own.ids, "<u4").tobytes()
+    return [found[piece] for piece in pieces]
+
+
 class TextEncoder:
     """Encodes texts to ids packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
-        self._tokenizer = load_tokenizer(path)
-        self._pieces = PieceMemory(self._encode_pieces)
-
-    def encode_whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(piece.ids, dtype="<u4").tobytes() for piece in found]
+        self._pieces = PieceMemory(partial(encode_pieces, load_tokenizer(path)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text; empty bytes for a null or empty one."""
