@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from piezoflow.llm.perfect_hash import PerfectHash
 from piezoflow.llm.pieces import PieceMemory, split_pieces
 from piezoflow.llm.tokens import default_tokenizer
-from piezoflow.llm.workers import ship_package
+from piezoflow.llm.workers import acyclic, ship_package
 
 BLOCK = 4096  # counts in one row of a vector
 FAN_IN = 1024  # vectors added up by one task
@@ -200,7 +200,7 @@ def count_links(docs: DataFrame, path_a: str, path_b: str) -> np.ndarray:
         return vectors.slice(0, 1).set_column(2, "counts", pa.array([total.tobytes()], pa.binary()))
 
     schema = "part long, block long, counts binary"
-    vectors = docs.select("doc_id", "text").mapInArrow(count, schema)
+    vectors = docs.select("doc_id", "text").mapInArrow(acyclic(count), schema)
     for _ in range(2):  # enough for a million tasks
         vectors = (vectors.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("part", "block")
                    .applyInArrow(add, schema))
@@ -247,7 +247,7 @@ def align_tokens(docs: DataFrame, path_a: str | None = None, path_b: str | None
                 columns = [aligned.n_a, aligned.n_b, n_links, n_links, *sums, digests]
                 yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rate, _RESULT)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(acyclic(rate), _RESULT)
 
 
 def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from piezoflow.llm.tokens import default_tokenizer, text_encoder
-from piezoflow.llm.workers import ship_package
+from piezoflow.llm.workers import acyclic, ship_package
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
@@ -160,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
         if doc_ids:
             yield rows(doc_ids, packed, sequence)[0]
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(acyclic(run), _SCHEMA)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from piezoflow.llm.pieces import PieceMemory, split_pieces
 from piezoflow.llm.tokens import default_tokenizer, encode_pieces, load_tokenizer
-from piezoflow.llm.workers import ship_package
+from piezoflow.llm.workers import acyclic, ship_package
 from piezoflow.session import materialize
 
 CHUNK = 1 << 15  # characters; longer texts are cut
@@ -128,7 +128,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, chunk: int = CHU
     text = F.coalesce("text", F.lit(""))
     counted = materialize(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
-                    text.alias("text")).mapInArrow(first_pass, _COUNTED), "token-counts")
+                    text.alias("text")).mapInArrow(acyclic(first_pass), _COUNTED), "token-counts")
     done = counted.where("n_tokens is not null").drop("row", "text")
     rest = counted.where("n_tokens is null").drop("n_tokens")
     while not rest.isEmpty():
@@ -162,7 +162,7 @@ def _spliced(texts: DataFrame, tokenizer: str, size: int, overlap: int) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names=names)
 
     parts = (texts.select("row", "text").mapInArrow(cut, "row long, at int, text string")
-             .repartition("row", "at").mapInArrow(encode, _SPLICED))
+             .repartition("row", "at").mapInArrow(acyclic(encode), _SPLICED))
     order = Window.partitionBy("row").orderBy("at")
     splice = F.try_element_at(F.array_intersect("right_at", F.lead("left_at").over(order)), F.lit(1))
     joined = parts.withColumn("to", splice).withColumn("from", F.lag("to").over(order)).withColumn(

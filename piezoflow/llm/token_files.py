@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType
 
 from piezoflow.llm.tokens import default_tokenizer, text_encoder
-from piezoflow.llm.workers import ship_package
+from piezoflow.llm.workers import acyclic, ship_package
 from piezoflow.session import delete_on_exit, new_work_dir
 
 END_OF_TEXT = 0
@@ -68,7 +68,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     order = ["doc_id", "tie"]
     (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
          .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-         .mapInArrow(encode, _FILE_SCHEMA)
+         .mapInArrow(acyclic(encode), _FILE_SCHEMA)
          .write.options(**ORC_OPTIONS).orc(path))
 
 
