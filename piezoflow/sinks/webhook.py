@@ -85,6 +85,16 @@ def deliver_batches(spark: SparkSession, batches: DataFrame, make_sender: Callab
     return versioned.latest_table(spark, root, "attempts", WEBHOOK_LOG, before=run_id + 1)
 
 
+def post_with(make_sender: Callable[[], Sender]) -> Callable[[DataFrame], DataFrame]:
+    """How a delivery queue sends its due batches: one request each, from the executors."""
+    key = ["stream_id", "batch_seq"]
+
+    def send(due: DataFrame) -> DataFrame:
+        answers = due.select(*key, "payload").mapInPandas(_send_partition(make_sender), _OUT)
+        return answers.join(due.select(*key, "attempt"), key).select(*key, "attempt", "http_status")
+    return send
+
+
 def payload_is_json(payload: str) -> bool:
     try:
         json.loads(payload)
