@@ -32,11 +32,32 @@ TEMPLATES = {
     "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this work is licensed under a creative commons attribution noncommercial international license": "cc-by-nc",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
+    "the contents of this file are subject to the mozilla public license version you may not use this file except in "
+    "compliance with the license": "mpl",
+    "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license": "boost",
+    "permission is hereby granted free of charge to any person obtaining a copy of the font software": "ofl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted": "isc",
 }
 # Per label, words that tell its notices from those of other licenses; a block needs all of one group.
 MARKS = {
     "gpl": (("gnu", "general"), ("gnu", "public")),
     "cc-by-nc": (("noncommercial",), ("non", "commercial")),
+    "lgpl": (("gnu", "lesser"),),
+    "agpl": (("gnu", "affero"),),
+    "mpl": (("mozilla",),),
+    "boost": (("organization",),),
+    "ofl": (("font",),),
+}
+# Per label, words that show another license's notice when they stand in or next to the block.
+RIVALS = {
+    "gpl": ("lesser", "affero"),
+    "apache-2": ("mozilla",),
+    "mit": ("organization", "font"),
 }
 THRESHOLD = 0.8
 # A block is a run of this many times the template's words.
@@ -75,7 +96,8 @@ class TemplateIndex:
             for word in ordered[:len(ordered) - needed + 1]:
                 self.by_prefix.setdefault(word, set()).add(len(self.templates))
             groups = [{word.encode() for word in group} for group in marks.get(label, ())]
-            self.templates.append((label, ordered, needed, round(BLOCK * len(words)), groups))
+            rivals = {word.encode() for word in RIVALS.get(label, ())}
+            self.templates.append((label, ordered, needed, round(BLOCK * len(words)), groups, rivals))
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
         """Per label, the largest share of a template's words within one block."""
@@ -83,9 +105,9 @@ class TemplateIndex:
             return {}
         present, found = set(words), {}
         for i in {i for word in self.by_prefix.keys() & present for i in self.by_prefix[word]}:
-            label, ordered, needed, block, groups = self.templates[i]
+            label, ordered, needed, block, groups, rivals = self.templates[i]
             if self._can_match(ordered, needed, present):
-                best = self._densest(words, set(ordered), block, groups)
+                best = self._densest(words, set(ordered), block, groups, rivals)
                 if best >= needed:
                     found[label] = max(found.get(label, 0.0), best / len(ordered))
         return found
@@ -101,8 +123,9 @@ class TemplateIndex:
         return True
 
     @staticmethod
-    def _densest(words: list[bytes], wanted: set[bytes], block: int, groups: list[set[bytes]]) -> int:
-        """Most distinct template words within ``block`` words of text that hold one of ``groups``, if any."""
+    def _densest(words: list[bytes], wanted: set[bytes], block: int, groups: list[set[bytes]], rivals: set[bytes]) -> int:
+        """Most distinct template words within ``block`` words of text that hold one of
+        ``groups``, if any, and have none of ``rivals`` in or next to them."""
         others = set().union(*groups) - wanted
         hits = [(at, word) for at, word in enumerate(words) if word in wanted or word in others]
         inside: Counter[bytes] = Counter()
@@ -115,7 +138,9 @@ class TemplateIndex:
                     del inside[hits[first][1]]
                 first += 1
             if not groups or any(group <= inside.keys() for group in groups):
-                best = max(best, len(inside) - len(others & inside.keys()))
+                held = len(inside) - len(others & inside.keys())
+                if held > best and rivals.isdisjoint(words[max(0, at - 2 * block):at + block]):
+                    best = held
         return best
 
 

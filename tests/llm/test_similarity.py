@@ -113,3 +113,22 @@ def test_fewer_vectors_than_asked_for(spark):
     rows = nearest.top_k(table, F.col("id") == 0).collect()
     assert sorted((r["rank"], r["id"], r["score"]) for r in rows) == [(1, 1, 3), (2, 2, 0)]
     assert nearest.top_k(table.where("id > 5"), F.col("id") == 0).count() == 0
+
+
+def test_similar_notices_of_other_licenses_get_their_own_label(spark):
+    ship_package(spark)
+    free = "Permission is hereby granted, free of charge, to any person {}obtaining a copy of "
+    gnu = "You can redistribute it and/or modify it under the terms of the GNU {}General Public License as published"
+    notices = {
+        free.format("") + "this software and associated documentation files": "mit",
+        free.format("or organization ") + "the software and accompanying documentation covered by this license": "boost",
+        free.format("") + "the Font Software, to use, study, copy, merge": "ofl",
+        gnu.format(""): "gpl", gnu.format("Lesser "): "lgpl", gnu.format("Affero "): "agpl",
+        "You may not use this file except in compliance with the License. You may obtain a copy of the License at": "apache-2",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this '
+        "file except in compliance with the License. You may obtain a copy of the License at": "mpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    }
+    docs = documents(spark, [(i, f"words before {text} and after", "a") for i, text in enumerate(notices)])
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(notices))] == list(notices.values())
