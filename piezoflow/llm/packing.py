@@ -19,7 +19,7 @@ from piezoflow.llm.workers import acyclic, ship_package
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 IDS_AT_ONCE = 4_000_000  # ids packed together; 16 MB in a worker's memory
-ENCODED_AT_ONCE = 2000
+ENCODED_AT_ONCE = 1000
 # Windows with at most this share of padding are left as they are.
 SPARE = 1 / 128
 

@@ -20,7 +20,7 @@ from piezoflow.llm.workers import acyclic, ship_package
 from piezoflow.session import delete_on_exit, new_work_dir
 
 END_OF_TEXT = 0
-ENCODED_AT_ONCE = 2000  # texts; bounds a worker's memory
+ENCODED_AT_ONCE = 1000  # texts; bounds a worker's memory
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(64 << 20),
