@@ -4,8 +4,6 @@ import datetime as dt
 import random
 from itertools import groupby
 
-from pyspark.sql import functions as F
-
 from piezoflow.plans import delivery_queue as queue
 from piezoflow.plans.processed_ranges import processed_ranges, take_in
 from piezoflow.plans.reconcile_jobs import BATCH_SCHEMA
