@@ -102,3 +102,26 @@ def instrument_code(v: Column) -> Column:
 def json_value(col: Column) -> Column:
     """A scalar column as a VARIANT, with SQL null written as JSON null."""
     return F.coalesce(col.cast("variant"), F.parse_json(F.lit("null")))
+
+
+def _plain_number(token: Column) -> Column:
+    """One text for all spellings of a number: its digits without outer zeros, and a power of ten."""
+    mantissa = F.regexp_extract(token, r"^-?([0-9.]+)", 1)
+    power = F.coalesce(F.regexp_extract(token, r"[eE]\+?(-?[0-9]+)$", 1).try_cast("long"), F.lit(0))
+    digits = F.regexp_replace(F.replace(mantissa, F.lit("."), F.lit("")), "^0+", "")
+    kept = F.regexp_replace(digits, "0+$", "")
+    power = power - F.length(F.regexp_extract(mantissa, r"\.([0-9]*)$", 1)) + F.length(digits) - F.length(kept)
+    return F.when(kept == "", "0").otherwise(
+        F.concat(F.when(token.startswith("-"), "-").otherwise(""), kept, F.lit("e"), power.cast("string")))
+
+
+def comparable_json(text: Column) -> Column:
+    """A text that is equal for equal JSON values, whatever the spelling of their numbers.
+
+    ``text`` is what ``to_json`` gives for a VARIANT, which already sorts keys and unifies
+    escapes. Escaped backslashes and quotes become control characters, which such text never
+    holds, so that a string ends at the next quote.
+    """
+    simple = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    tokens = F.regexp_extract_all(simple, F.lit(r'"[^"]*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'), F.lit(0))
+    return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^[-0-9]"), _plain_number(t)).otherwise(t)), "")

@@ -7,7 +7,8 @@ import json
 
 import duckdb
 
-TABLES = ["instruments", "inspections", "messages", "photo_store", "photo_catalog", "webhook_log"]
+TABLES = ["instruments", "instrument_changes", "inspections", "messages", "photo_store", "photo_catalog",
+          "webhook_log"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
