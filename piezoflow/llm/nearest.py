@@ -79,8 +79,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
     ``vectors`` has ``id`` and ``v``, whole numbers; ``is_query`` picks the queries.
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``; ties go to the
-    smaller id. A query is not compared with rows of its own id and repeated rows
-    count once each. Shorter vectors are filled up with zeros. Without queries or
+    smaller id. A query is not compared with rows of its own id. Repeated rows
+    count once each as candidates and together as one query. Shorter vectors are filled up with zeros. Without queries or
     other vectors there are no rows.
     """
     spark = vectors.sparkSession
@@ -92,7 +92,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     block = lambda n: F.pmod(F.xxhash64("id", "v"), F.lit(n)).cast("int")
     candidates = vectors.select("id", "v", block(blocks).alias("block"), each(query_blocks).alias("query_block"))
-    queries = vectors.where(is_query).select("id", "v", block(query_blocks).alias("query_block"), each(blocks).alias("block"))
+    queries = vectors.where(is_query).distinct().select("id", "v", block(query_blocks).alias("query_block"), each(blocks).alias("block"))
 
     def matrix(rows: pd.Series, width: int) -> np.ndarray:
         out = np.zeros((len(rows), width))

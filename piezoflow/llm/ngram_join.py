@@ -19,6 +19,7 @@ comparison per text and no link between components is lost.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from piezoflow.session import materialize
 
 # The first filter asks for this share of a set's tokens beyond the first to be shared.
 EXTRA = 0.1
+BAND = 1.02  # lengths within a band differ by at most this factor
 
 
 def least_overlap(n, percent: int):
@@ -114,6 +116,28 @@ def can_match(a: str, b: str, percent: int) -> Column:
     return rest * (100 + percent) >= percent * (n_a + n_b)
 
 
+def length_band(n: Column) -> Column:
+    return F.floor(F.log(n) / math.log(BAND)).cast("int")
+
+
+def meeting_pairs(smaller: DataFrame, larger: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that meet at a token and can match there.
+
+    The first of a pair has fewer tokens, or as many and the smaller key. What follows
+    the token in it limits its partner's length, and a set whose limit is below its own
+    length has none. Sets are joined by length bands as well, so texts that share a long
+    passage but are too different otherwise never become pairs.
+    """
+    longest = F.floor((F.col("n") - F.col("at")) * (100 + percent) / percent) - F.col("n")
+    x = (smaller.where(longest >= F.col("n"))
+         .withColumn("band", F.explode(F.sequence(length_band(F.col("n")), length_band(longest)))).alias("x"))
+    y = larger.withColumn("band", length_band(F.col("n"))).alias("y")
+    ordered = F.struct("x.n", "x.key") < F.struct("y.n", "y.key")
+    return (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.band") == F.col("y.band")) & ordered
+                   & (F.col("x.component") != F.col("y.component")) & can_match("x", "y", percent))
+            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")))
+
+
 def similar_pairs(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` that also meet under the second order and are similar."""
     second = prefixes.select("key", "two")
@@ -146,11 +170,9 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
         F.max(F.struct("c", "component"))["component"].alias("largest"), F.count("*").alias("components"))
     mixed = materialize(sizes.where("components > 1").select("token", "largest"), "mixed")
     at_mixed = placed.join(mixed, "token")
-    minor = at_mixed.where(F.col("component") != F.col("largest"))
-    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.key") < F.col("y.key"))
-    across = (minor.alias("x").join(at_mixed.alias("y"), (F.col("x.token") == F.col("y.token"))
-                                    & (F.col("x.component") != F.col("y.component")) & once & can_match("x", "y", percent))
-              .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
+    of_largest = F.col("component") == F.col("largest")
+    across = (meeting_pairs(at_mixed.where(~of_largest), at_mixed, percent)
+              .unionByName(meeting_pairs(at_mixed.where(of_largest), at_mixed.where(~of_largest), percent)).distinct())
     rest = materialize(across.join(stars, ["a", "b"], "left_anti"), "across")
     return links.unionByName(materialize(similar_pairs(rest, prefixes, sets, percent), "links"))
 

@@ -132,3 +132,28 @@ def test_similar_notices_of_other_licenses_get_their_own_label(spark):
     docs = documents(spark, [(i, f"words before {text} and after", "a") for i, text in enumerate(notices)])
     found = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()}
     assert [found[i] for i in range(len(notices))] == list(notices.values())
+
+
+def test_a_repeated_query_row_finds_each_neighbour_once(spark):
+    table = spark.createDataFrame([(0, [1.0, 0.0])] * 3 + [(i, [float(i), 1.0]) for i in range(1, 15)], "id long, v array<double>")
+    rows = nearest.top_k(table, F.col("id") == 0).collect()
+    assert sorted((r["rank"], r["id"]) for r in rows) == [(i + 1, 14 - i) for i in range(10)]
+
+
+def test_texts_that_share_a_long_passage_but_are_no_copies_never_become_pairs(spark):
+    # 300 sets: positions of shared tokens follow a share of own ones, 8 % in all but every hundredth.
+    rows = [("shared", key, 1000, 10 if key % 100 == 0 else 80, key) for key in range(300)]
+    entries = spark.createDataFrame(rows, "token string, key long, n long, at long, component long")
+    pairs = ngram_join.meeting_pairs(entries, entries, 90).collect()
+    assert sorted(map(tuple, pairs)) == [(0, 100), (0, 200), (100, 200)]
+
+
+def test_meeting_pairs_equal_the_filter_on_every_pair(spark):
+    rng = random.Random(4)
+    sets = [(rng.randint(0, 1), key, n, rng.randint(0, n // 4), rng.randint(0, 9)) for key in range(250) for n in [rng.choice([1, 2, 9, 50, 55, 300, 330, 400])]]
+    entries = spark.createDataFrame(sets, "token int, key long, n long, at long, component long")
+    for percent in (80, 90):
+        want = {(a[1], b[1]) for a in sets for b in sets if a[1] < b[1] and a[0] == b[0] and a[4] != b[4]
+                and min(a[2] - a[3], b[2] - b[3]) * (100 + percent) >= percent * (a[2] + b[2])}
+        pairs = [tuple(r) for r in ngram_join.meeting_pairs(entries, entries, percent).collect()]
+        assert len(pairs) == len(want) and set(pairs) == want
