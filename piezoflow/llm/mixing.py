@@ -52,27 +52,34 @@ def balance(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES) -> Da
 
     A document's rate is its ``prior`` times e to the power of the tilt, at most
     ``most``. Documents of one source and prior act alike, so the steps read their
-    sums only.
+    sums only. The tilts known to take too little (``low``) and too much (``high``) enclose
+    each source's answer; a step that would leave them halves their distance instead.
     """
     cells = materialize(sizes.groupBy("source", "prior").agg(F.sum("size").cast("double").alias("words")), "mix-cells")
     expected = cells.groupBy("source").agg(F.sum(F.col("words") * F.col("prior")).alias("expected"))
     same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
     state = (targets.alias("t").join(expected.alias("e"), same("t", "e"))
              .select("t.*", F.when((F.col("expected") > 0) & (F.col("target") > 0), F.log(F.col("target") / F.col("expected")))
-                     .otherwise(0.0).alias("tilt"), F.lit(1.0).alias("error")))
+                     .otherwise(0.0).alias("tilt"), F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"), F.lit(1.0).alias("error")))
     for _ in range(MOST_STEPS):
         rate = F.col("prior") * F.exp("tilt")
         sums = (state.alias("s").join(cells.alias("c"), same("s", "c"))
-                .groupBy("s.source", "source_size", "target", "tilt")
+                .groupBy("s.source", "source_size", "target", "tilt", "low", "high")
                 .agg(F.sum(F.col("words") * F.least(rate, F.lit(float(most)))).alias("got"),
                      F.sum(F.when(rate < most, F.col("words") * rate).otherwise(0.0)).alias("slope")))
         gap = F.col("target") - F.col("got")
-        # Where every rate is at its limit the dual is flat and the tilt stays.
-        step = F.when(F.col("slope") > 0, F.greatest(F.lit(-3.0), F.least(F.lit(3.0), gap / F.col("slope")))).otherwise(0.0)
-        state = materialize(sums.select("source", "source_size", "target", (F.col("tilt") + step).alias("tilt"), F.abs(step).alias("error")), "mix-step")
+        low = F.when(gap > 0, F.col("tilt")).otherwise(F.col("low"))
+        high = F.when(gap < 0, F.col("tilt")).otherwise(F.col("high"))
+        # Where every rate is at its limit the dual is flat: Newton gives no step, and only too large a sum needs one.
+        newton = F.col("tilt") + F.when(F.col("slope") > 0, F.greatest(F.lit(-3.0), F.least(F.lit(3.0), gap / F.col("slope")))).when(
+            gap < -TOLERANCE * F.col("target"), -3.0).otherwise(0.0)
+        tilt = F.when((newton >= F.col("low")) & (newton <= F.col("high")), newton).otherwise((F.col("low") + F.col("high")) / 2)
+        state = materialize(sums.withColumns({"low": low, "high": high}).withColumn("next", tilt)
+                            .select("source", "source_size", "target", F.col("next").alias("tilt"), "low", "high",
+                                    F.abs(F.col("next") - F.col("tilt")).alias("error")), "mix-step")
         if (state.agg(F.max("error")).first()[0] or 0.0) < TOLERANCE:
             break
-    return state.drop("error")
+    return state.drop("error", "low", "high")
 
 
 def running_total(rows: DataFrame, value: Column, order: list[Column], reverse: bool = False, group: str | None = None) -> DataFrame:
@@ -101,17 +108,25 @@ def content_hash() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def mix_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, prior: str | None = None) -> DataFrame:
+def variety() -> Column:
+    """How varied a text's words are, from 1/32 to 1 in steps of 1/32: the logarithm of its
+    distinct words by that of all, which hardly depends on length. A text without two words has 1."""
+    words = split_words(F.col("text"))
+    share = F.log(F.size(F.array_distinct(words))) / F.log(F.size(words))
+    return F.when(F.size(words) > 1, F.greatest(F.lit(1.0), F.round(share * 32)) / 32).otherwise(1.0)
+
+
+def mix_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, prior: Column | None = None) -> DataFrame:
     """How many copies of each document the mix takes.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; ``prior`` may name a column
-    of positive prior rates (null: 1), else all are 1. Returns ``row`` and ``tie`` (hashes
+    ``docs`` needs ``doc_id``, ``text`` and ``source``; ``prior`` gives
+    positive prior rates of few different values (null: 1), else all are 1. Returns ``row`` and ``tie`` (hashes
     of the row's place and content), ``doc_id``, ``size`` in words, ``source_size``,
     ``target``, ``copies`` and ``taken`` words. A null text has size 0; null is a source of its own;
     repeated rows are mixed separately; an empty table gives no rows. The same
     rows always get the same copies.
     """
-    prior_rate = F.coalesce(F.col(prior).cast("double"), F.lit(1.0)) if prior else F.lit(1.0)
+    prior_rate = F.lit(1.0) if prior is None else F.coalesce(prior.cast("double"), F.lit(1.0))
     docs = stored(docs)
     sized = docs.select(place(docs).alias("row"), "doc_id", "source", prior_rate.alias("prior"),
                         F.coalesce(F.size(split_words(F.col("text"))), F.lit(0)).cast("long").alias("size"),
@@ -149,5 +164,5 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the mix takes of every document."""
-    return mix_copies(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("row", "tie")
+    """What the mix takes of every document, less of texts that repeat few words."""
+    return mix_copies(spark.read.parquet(f"{data_dir}/documents.parquet"), prior=variety()).drop("row", "tie")

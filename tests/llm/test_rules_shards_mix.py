@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -97,3 +98,51 @@ def test_mix_is_whole_when_scans_are_divided_anew(spark, tmp_path):
     assert seen[0] == seen[1] and len(seen[0]) == len(rows)
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(copies for _, _, copies in seen[0])
+
+
+def plain_targets(words, weights, most):
+    """Shares by weight; a source over its limit keeps that and the rest is shared again."""
+    order = sorted(words, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    fixed, total = {}, sum(words.values())
+    while True:
+        free = [s for s in order if s not in fixed]
+        left = total - sum(fixed.values())
+        shares = {s: left * weight[s] / sum(weight[f] for f in free) for s in free}
+        over = {s: most * words[s] for s in free if shares[s] > most * words[s]}
+        if not over:
+            return {**fixed, **shares}
+        fixed |= over
+
+
+def test_targets_and_rates_equal_a_plain_solver(spark):
+    rng = random.Random(8)
+    rows = [(source, rng.choice([0.1, 0.5, 1.0, 2.5]), rng.randint(0, 400))
+            for source, n in [("a", 3), ("b", 40), ("c", 90), ("d", 5), ("é", 30), (None, 60)] for _ in range(n)]
+    sizes = spark.createDataFrame(rows, "source string, prior double, size long")
+    words = Counter()
+    for source, _, size in rows:
+        words[source] += size
+    targets = plain_targets(words, (5, 2, 1), 3)
+    found = {r["source"]: r for r in mixing.balance(sizes, mixing.source_targets(sizes)).collect()}
+    assert found.keys() == targets.keys()
+    for source, row in found.items():
+        assert abs(row["target"] - targets[source]) < 1e-6 * targets[source]
+        taken = lambda tilt: sum(size * min(3.0, prior * math.exp(tilt)) for s, prior, size in rows if s == source)
+        low, high = -20.0, 20.0
+        for _ in range(100):
+            middle = (low + high) / 2
+            low, high = (middle, high) if taken(middle) < targets[source] else (low, middle)
+        for prior in {prior for s, prior, size in rows if s == source and size}:
+            rates = [min(3.0, prior * math.exp(tilt)) for tilt in (row["tilt"], high)]
+            assert abs(rates[0] - rates[1]) < 1e-6
+
+
+def test_texts_of_few_words_are_taken_less(spark):
+    # Both kinds are made up and equally long.
+    rows = [(i, " ".join(["same"] * 30 if i % 2 else [f"w{i}x{k}" for k in range(30)]), "ab"[i % 4 // 2]) for i in range(400)]
+    docs = documents(spark, [(i, text, None) for i, text, _ in rows]).withColumn("source", F.when(F.col("doc_id") % 4 < 2, "a").otherwise("b"))
+    mixed = mixing.mix_copies(docs, prior=mixing.variety()).toPandas()
+    for _, own in mixed.groupby("target"):
+        assert abs(own["taken"].sum() - own["target"].iloc[0]) <= 30
+        assert own[own.doc_id % 2 == 1]["taken"].sum() * 10 < own[own.doc_id % 2 == 0]["taken"].sum()
