@@ -111,9 +111,12 @@ def content_hash() -> Column:
 def variety() -> Column:
     """How varied a text's words are, from 1/32 to 1 in steps of 1/32: the logarithm of its
     distinct words by that of all, which hardly depends on length. A text without two words has 1."""
-    words = split_words(F.col("text"))
-    share = F.log(F.size(F.array_distinct(words))) / F.log(F.size(words))
-    return F.when(F.size(words) > 1, F.greatest(F.lit(1.0), F.round(share * 32)) / 32).otherwise(1.0)
+    def of_words(words: Column) -> Column:
+        share = F.log(F.size(F.array_distinct(words))) / F.log(F.size(words))
+        return F.when(F.size(words) > 1, F.greatest(F.lit(1.0), F.round(share * 32)) / 32).otherwise(1.0)
+
+    # Inside transform the text is split once, however often its words are used.
+    return F.transform(F.array(split_words(F.col("text"))), of_words)[0]
 
 
 def mix_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, prior: Column | None = None) -> DataFrame:
@@ -132,7 +135,8 @@ def mix_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
                         F.coalesce(F.size(split_words(F.col("text"))), F.lit(0)).cast("long").alias("size"),
                         content_hash().alias("tie"))
     # Longest first within a source, so that rounding errors are those of ever shorter texts.
-    sized = sized.withColumn("longest", -F.col("size"))
+    # Stored before they are ordered, which reads the rows twice.
+    sized = materialize(sized.withColumn("longest", -F.col("size")), "mix-texts")
     order = ["source", "longest", "tie", "row"]
     sizes = materialize(sized.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "mix-sizes")
     tilts = balance(sizes, source_targets(sizes, weights, most), most).withColumnRenamed("source", "of")
