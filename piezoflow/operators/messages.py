@@ -68,6 +68,21 @@ def parse_messages(routed: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", reason)
 
 
+def judge_payloads(parsed: DataFrame) -> DataFrame:
+    """What later stages have to know about accepted payloads, so that they can do without them.
+
+    Readings get an ``outcome``: 'batch', 'cancelled' (falsy payload) or 'invalid'.
+    Photos get ``n_bytes``, the size of their image, null without a valid one.
+    """
+    accepted = F.col("reject_reason").isNull()
+    payload = F.col("payload")
+    outcome = (F.when(is_falsy(parse_text(payload), F.col("value_type")), "cancelled")
+               .when(valid_campo(parse_text(payload), _campo_categories(payload)), "batch")
+               .otherwise("invalid"))
+    return (parsed.withColumn("outcome", F.when(accepted & (F.col("kind") == "readings"), outcome))
+            .withColumn("n_bytes", F.when(accepted & (F.col("kind") == "photo"), F.length(photo_content(payload)))))
+
+
 def accepted_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull())
 
@@ -162,26 +177,21 @@ def valid_campo(value: Column, categories: Column) -> Column:
             & F.forall(F.map_values(categories), category_ok))
 
 
-def deciding_batches(sessionized: DataFrame, payloads: DataFrame) -> DataFrame:
+def deciding_batches(sessionized: DataFrame) -> DataFrame:
     """Per burst with readings, the readings message with the greatest seq and
-    its outcome: 'batch', 'cancelled' (falsy payload) or 'invalid'. Only the
-    deciding messages fetch their payload from ``payloads`` (seq, payload)."""
+    its outcome."""
     readings = sessionized.where(F.col("kind") == "readings")
     picked = readings.groupBy("stream_id", "burst_first_seq").agg(
-        F.max_by(F.struct("seq", "ts", "topic"), F.col("seq")).alias("d"))
-    d = picked.select("stream_id", "burst_first_seq", "d.*").join(payloads, on="seq")
-    value = parse_text(F.col("payload"))
-    d = d.withColumn("_value", value).withColumn("_vtype", text_value_type(F.col("payload")))
-    d = d.withColumn("categories", _campo_categories(F.col("payload")))
-    outcome = (F.when(is_falsy(F.col("_value"), F.col("_vtype")), "cancelled")
-               .when(valid_campo(F.col("_value"), F.col("categories")), "batch")
-               .otherwise("invalid"))
-    return d.withColumn("outcome", outcome).drop("_value", "_vtype")
+        F.max_by(F.struct("seq", "ts", "topic", "outcome"), F.col("seq")).alias("d"))
+    return picked.select("stream_id", "burst_first_seq", "d.*")
+
 
+def burst_batches(deciders: DataFrame, bursts: DataFrame, payloads: DataFrame) -> DataFrame:
+    """One delivered batch per burst whose deciding readings message is valid.
 
-def burst_batches(deciders: DataFrame, bursts: DataFrame) -> DataFrame:
-    """One delivered batch per burst whose deciding readings message is valid."""
-    batches = deciders.where(F.col("outcome") == "batch")
+    Only these messages fetch their payload from ``payloads`` (seq, payload)."""
+    batches = (deciders.where(F.col("outcome") == "batch").join(payloads, on="seq")
+               .withColumn("categories", _campo_categories(F.col("payload"))))
     lists = F.map_values(F.col("categories"))
     reading_count = F.aggregate(
         lists, F.lit(0),
@@ -196,23 +206,27 @@ def burst_batches(deciders: DataFrame, bursts: DataFrame) -> DataFrame:
                     "payload"))
 
 
-def decode_photos(sessionized: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Accepted photo messages with their decoded bytes (``content`` null when
-    the payload holds no valid base64 image in 'fotoBase64')."""
-    photos = sessionized.where(F.col("kind") == "photo").join(payloads, on="seq")
-    value = parse_text(F.col("payload"))
-    field = F.try_variant_get(value, "$.fotoBase64", "variant")
+def photo_content(payload: Column) -> Column:
+    """Decoded bytes of a photo message, null when its payload is no object
+    with a valid base64 image in 'fotoBase64'."""
+    field = F.try_variant_get(parse_text(payload), "$.fotoBase64", "variant")
     text = F.when(F.schema_of_variant(field) == "STRING",
                   F.try_variant_get(field, "$", "string"))
-    content = F.when(F.col("value_type") == "object", decode_base64(text))
-    return photos.withColumn("content", content).drop("payload")
+    return F.when(text_value_type(payload) == "object", decode_base64(text))
+
+
+def valid_uploads(sessionized: DataFrame) -> DataFrame:
+    """Photo messages with a valid image, without its bytes."""
+    return (sessionized.where((F.col("kind") == "photo") & F.col("n_bytes").isNotNull())
+            .select("seq", "stream_id", "ts", "photo_id", "n_bytes", "burst_first_seq", "burst_first_ts"))
+
 
+def decode_photos(uploads: DataFrame, payloads: DataFrame, seq: str = "seq") -> DataFrame:
+    """``uploads`` with the ``content`` of the photo message that ``seq`` names.
 
-def valid_photos(decoded: DataFrame) -> DataFrame:
-    return (decoded.where(F.col("content").isNotNull())
-            .select("seq", "stream_id", "ts", "photo_id", "content",
-                    F.length("content").cast("int").alias("n_bytes"),
-                    "burst_first_seq", "burst_first_ts"))
+    Only these messages fetch their payload from ``payloads`` (seq, payload)."""
+    return (uploads.join(payloads.withColumnRenamed("seq", seq), on=seq)
+            .withColumn("content", photo_content(F.col("payload"))).drop("payload"))
 
 
 def last_photo_per_id(sessionized: DataFrame) -> DataFrame:
@@ -224,12 +238,12 @@ def last_photo_per_id(sessionized: DataFrame) -> DataFrame:
         F.count("*").alias("upload_count"))
 
 
-def rejected_messages(parsed: DataFrame, decoded: DataFrame, deciders: DataFrame) -> DataFrame:
+def rejected_messages(parsed: DataFrame, sessionized: DataFrame, deciders: DataFrame) -> DataFrame:
     """Every routed message set aside, with exactly one reason."""
     cols = ["seq", "stream_id", "ts", "topic"]
     parse_rejects = (parsed.where(F.col("reject_reason").isNotNull())
                      .select(*cols, F.col("reject_reason").alias("reason")))
-    photo_rejects = (decoded.where(F.col("content").isNull())
+    photo_rejects = (sessionized.where((F.col("kind") == "photo") & F.col("n_bytes").isNull())
                      .select(*cols, F.lit("invalid_photo").alias("reason")))
     batch_rejects = (deciders.where(F.col("outcome") == "invalid")
                      .select(*cols, F.lit("invalid_batch").alias("reason")))

@@ -1,8 +1,9 @@
 """The message stages of the reconciliation, wired once per query.
 
 Stages are built lazily. The log is scanned and parsed once into a narrow table
-without payloads, which is all that bursts and counts need; stages that read
-payloads fetch them by ``seq``. It and the sessionized messages are written once
+without payloads, which also tells valid batches and photos from others. Payloads
+are fetched by ``seq`` for delivered batches, and for photos whose bytes are needed.
+The parsed and sessionized messages and the delivered batches are written once
 below the checkpoint root so the upstream plan runs once.
 """
 
@@ -46,13 +47,17 @@ class MessageFlow:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Routed messages with their value type and reject reason, no payloads."""
-        return self._cut(msg.parse_messages(self.routed).drop("payload"), "parsed")
+        """Routed messages with all that is known about their payloads, not these themselves."""
+        return self._cut(msg.judge_payloads(msg.parse_messages(self.routed)).drop("payload"), "parsed")
 
     @cached_property
     def payloads(self) -> DataFrame:
         return self.messages.select("seq", "payload")
 
+    def payloads_of(self, kind: str) -> DataFrame:
+        """Payloads of readings or of photos; the others are left out by the scan."""
+        return self.routed.where(F.col("kind") == kind).select("seq", "payload")
+
     @cached_property
     def sessionized(self) -> DataFrame:
         accepted = msg.accepted_messages(self.parsed).drop("reject_reason")
@@ -87,23 +92,26 @@ class MessageFlow:
 
     @cached_property
     def deciders(self) -> DataFrame:
-        return msg.deciding_batches(self.closed_messages, self.payloads)
+        return msg.deciding_batches(self.closed_messages)
 
     @cached_property
     def batches(self) -> DataFrame:
-        return msg.burst_batches(self.deciders, self.closed_bursts)
+        return self._cut(msg.burst_batches(self.deciders, self.closed_bursts, self.payloads_of("readings")),
+                         "batches")
 
     @cached_property
-    def decoded(self) -> DataFrame:
-        return msg.decode_photos(self.closed_messages, self.payloads)
+    def uploads(self) -> DataFrame:
+        """Valid photo uploads of closed bursts, without their bytes."""
+        return msg.valid_uploads(self.closed_messages)
 
     @cached_property
     def photos(self) -> DataFrame:
-        return msg.valid_photos(self.decoded)
+        """Valid photo uploads of closed bursts, with their bytes."""
+        return msg.decode_photos(self.uploads, self.payloads_of("photo"))
 
     @cached_property
     def rejected(self) -> DataFrame:
-        return msg.rejected_messages(self.parsed, self.decoded, self.deciders)
+        return msg.rejected_messages(self.parsed, self.closed_messages, self.deciders)
 
 
 def message_flow(messages: DataFrame, **options) -> MessageFlow:

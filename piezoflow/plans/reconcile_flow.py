@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from piezoflow.functions.photos import PHOTO_BASE_URL, photo_file_name, photo_url
 from piezoflow.operators import reconcile as rc
+from piezoflow.operators.messages import decode_photos
 from piezoflow.operators.scan import DEFAULT_CHUNK_SECONDS
 from piezoflow.plans.message_flow import MessageFlow
 from piezoflow.session import materialize
@@ -39,12 +40,20 @@ class ReconcileFlow:
 
     @cached_property
     def photos(self) -> DataFrame:
-        """Valid uploads of the closed bursts, plus those carried in as pending."""
-        own = self.messages.photos
+        """Valid uploads of the closed bursts, plus those carried in as pending, without their bytes."""
+        own = self.messages.uploads
         if self.prior_pending is None:
             return own
         return own.unionByName(self.prior_pending.select(*own.columns))
 
+    def with_content(self, uploads: DataFrame, seq: str) -> DataFrame:
+        """``uploads`` with the bytes of the photo that ``seq`` names; no other photo is fetched."""
+        own = decode_photos(uploads, self.messages.payloads_of("photo"), seq)
+        if self.prior_pending is None:
+            return own
+        earlier = self.prior_pending.select(F.col("seq").alias(seq), "content")
+        return own.unionByName(uploads.join(earlier, on=seq))
+
     @cached_property
     def readings(self) -> DataFrame:
         return self._cut(rc.explode_readings(self.messages.batches), "readings")
@@ -86,7 +95,8 @@ class ReconcileFlow:
     def pending_state(self) -> DataFrame:
         """Pending uploads with their bytes and burst, to carry into a later run."""
         keep = self.pending.select("photo_seq")
-        return self.photos.join(keep.withColumnRenamed("photo_seq", "seq"), on="seq", how="left_semi")
+        kept = self.photos.join(keep.withColumnRenamed("photo_seq", "seq"), on="seq", how="left_semi")
+        return self.with_content(kept, "seq")
 
 
 def reconcile_flow(messages: DataFrame, store_ids: DataFrame, **options) -> ReconcileFlow:
@@ -120,11 +130,10 @@ def run_writes(rf: ReconcileFlow) -> DataFrame:
     last = (writes.groupBy(F.col("reading_id").alias("photo_id"))
             .agg(F.max_by(F.struct("photo_seq", "flush_ts", "batch_seq", "cat_pos", "pos"), order)
                  .alias("w")))
-    content = rf.photos.select(F.col("seq").alias("written_seq"), "content")
-    return (last.select("photo_id", F.col("w.photo_seq").alias("written_seq"),
-                        F.col("w.flush_ts").alias("flush_ts"), F.col("w.batch_seq").alias("batch_seq"),
-                        F.col("w.cat_pos").alias("cat_pos"), F.col("w.pos").alias("pos"))
-            .join(content, on="written_seq")
+    last = last.select("photo_id", F.col("w.photo_seq").alias("written_seq"),
+                       F.col("w.flush_ts").alias("flush_ts"), F.col("w.batch_seq").alias("batch_seq"),
+                       F.col("w.cat_pos").alias("cat_pos"), F.col("w.pos").alias("pos"))
+    return (rf.with_content(last, "written_seq")
             .select("photo_id", "content", "written_seq", "flush_ts", "batch_seq", "cat_pos", "pos"))
 
 
@@ -149,8 +158,7 @@ def final_store(rf: ReconcileFlow, photo_store: DataFrame) -> DataFrame:
     order = F.struct("flush_ts", "batch_seq", "cat_pos", "pos")
     last = (writes.groupBy(F.col("reading_id").alias("photo_id"))
             .agg(F.max_by("photo_seq", order).alias("written_seq")))
-    content = rf.photos.select(F.col("seq").alias("written_seq"), "content")
-    written = last.join(content, on="written_seq").select("photo_id", "content", "written_seq")
+    written = rf.with_content(last, "written_seq").select("photo_id", "content", "written_seq")
     previous_seq = (F.col("written_seq") if "written_seq" in photo_store.columns
                     else F.lit(None).cast("long"))
     untouched = (photo_store.join(last.select("photo_id"), on="photo_id", how="left_anti")

@@ -8,6 +8,7 @@ import pytest
 
 from piezoflow.plans import (audit_queries, history_queries, message_queries, reconcile_queries,
                              snapshot_queries)
+from piezoflow.session import materialize
 
 MODULES = [snapshot_queries, history_queries, message_queries, reconcile_queries, audit_queries]
 QUERIES = [(name, fn) for m in MODULES for name, fn in inspect.getmembers(m, inspect.isfunction)
@@ -31,3 +32,26 @@ def test_company_filter_and_store_pruning_reach_the_scan(spark, sf001):
     plan = reconcile_queries.match_stored_photos(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     store_scans = [s for s in plan.splitlines() if "photo_store" in s and "FileScan" in s]
     assert store_scans and all("ReadSchema: struct<photo_id:string>" in s for s in store_scans)
+
+
+def test_payloads_are_fetched_once_and_only_for_delivered_batches(spark, sf001, monkeypatch):
+    from piezoflow.plans import message_flow, reconcile_flow
+    plans = []
+
+    def recording(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return materialize(df, name)
+
+    monkeypatch.setattr(message_flow, "materialize", recording)
+    monkeypatch.setattr(reconcile_flow, "materialize", recording)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = reconcile_queries.reconciled_batches(spark, sf001)
+        plans.append(("result", result._jdf.queryExecution().executedPlan().toString()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    scans = [(name, line) for name, plan in plans for line in plan.splitlines()
+             if "FileScan" in line and "messages.parquet" in line and "payload" in line.split("ReadSchema")[1]]
+    assert [name for name, _ in scans] == ["parsed", "batches"]
+    assert re.search(r"Filter .*Contains\(topic#\d+, leituras\)", dict(plans)["batches"])
