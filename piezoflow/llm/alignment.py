@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from piezoflow.llm.perfect_hash import PerfectHash
 from piezoflow.llm.pieces import PieceMemory, split_pieces
-from piezoflow.llm.tokens import default_tokenizer
+from piezoflow.llm.tokens import byte_letters, default_tokenizer
 from piezoflow.llm.workers import acyclic, ship_package
 
 BLOCK = 4096  # counts in one row of a vector
@@ -46,14 +46,6 @@ def default_pieces() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in a byte-level vocabulary: printable
-    Latin-1 characters for themselves, the others from U+0100 on."""
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in own]
-    return {chr(byte): byte for byte in own} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
-
-
 class TokenPair:
     """Both tokenizers, the bytes of their tokens and the slots of linked pairs."""
 
@@ -61,7 +53,7 @@ class TokenPair:
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
 
-        letters = _byte_letters()
+        letters = byte_letters()
         with open(path_a, encoding="utf-8") as file:
             tokenizer = json.load(file)
         special = {token["content"] for token in tokenizer["added_tokens"]}

@@ -16,7 +16,15 @@ from typing import Any
 # Blanks other than space and newline stay inside a piece: libraries disagree on them.
 _PIECE = re.compile(r"\n(?=\S)|\s*\S+(?:(?![ \n])\s+\S*)*|\s+")
 
-split_pieces = _PIECE.findall
+
+def split_pieces(text: str) -> list[str]:
+    """The pieces of a text, in order; together they are the text."""
+    flat = text.replace("\n", " ")
+    # Printable texts have no blanks but spaces. Single ones between words are found faster without the pattern.
+    if flat.isprintable() and flat == flat.strip(" ") != "" and "  " not in flat:
+        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+    return _PIECE.findall(text)
+
 
 ENTRY_BYTES = 250  # of Python objects around each remembered piece
 

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from piezoflow.llm import packing, token_files
 from piezoflow.llm.pieces import ENTRY_BYTES, PieceMemory, split_pieces
-from piezoflow.llm.tokens import default_tokenizer, text_encoder
+from piezoflow.llm.tokens import NUMBER_BYTES, TextEncoder, default_tokenizer, encode_pieces, text_encoder
 from piezoflow.llm.workers import ship_package
 
 from .helpers import ODD, documents
@@ -36,6 +36,43 @@ def test_pieces_have_the_ids_of_the_whole_text(text):
     assert np.frombuffer(text_encoder(default_tokenizer()).encode([text])[0], "<u4").tolist() == ids_of(text)
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([" ", " ", "\n", "  ", ""]), st.text("abÉßжΩ²ª7'_.,!<|>中\0\u0345", max_size=5))))
+def test_words_with_marks_have_the_ids_of_the_whole_text(parts):
+    text = "".join(blank + word for blank, word in parts)
+    assert "".join(split_pieces(text)) == text
+    assert np.frombuffer(text_encoder(default_tokenizer()).encode([text])[0], "<u4").tolist() == ids_of(text)
+
+
+class Watched:
+    """A tokenizer that notes the texts which it has to split into words."""
+
+    def __init__(self):
+        self.texts = []
+
+    def __getattr__(self, name):
+        return getattr(tokenizer(), name)
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += texts
+        return tokenizer().encode_batch_fast(texts, **options)
+
+
+def test_words_are_not_split_again_for_each_punctuation():
+    watched, pieces = Watched(), [f" {word}{mark}" for word in ("größer", "tree", "été") for mark in ("", ",", ".", "!!")]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode_pieces(watched, pieces)] == list(map(ids_of, pieces))
+    assert not any(word in text for text in watched.texts for word in ("größer", "tree", "été"))
+
+
+def test_an_encoder_with_little_room_forgets_and_stays_right():
+    encoder = TextEncoder(default_tokenizer(), room=10 * NUMBER_BYTES)
+    for start in range(0, 300, 100):
+        texts = [" ".join(f"w{i}" for i in range(start, start + 100)), None, "w1 w5", ""]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == list(map(ids_of, texts))
+    assert encoder.encode([]) == []
+    assert 0 < len(encoder) <= 11
+
+
 def test_remembered_pieces_stay_within_their_room():
     memory = PieceMemory(lambda pieces: [piece.encode() for piece in pieces], room=10 * (ENTRY_BYTES + 10))
     for start in range(0, 1000, 100):
